@@ -68,7 +68,8 @@ AUDIT_SCHEMA = [
     T.StructField("run_id", T.LongType()),
 ]
 
-_TS_NULL = F.lit(None).cast("timestamp")
+def _ts_null():
+    return F.lit(None).cast("timestamp")
 
 
 def history_schema(batch_schema: T.StructType, keys: Sequence[str], payload: Sequence[str]) -> T.StructType:
@@ -167,18 +168,26 @@ def merge_run(
     as_of,
     delete_missing: bool = False,
     failed_columns: Sequence[str] | None = None,
+    time_col: str = "loaded_at",
 ) -> DataFrame:
     """Applies one landed run to ``history`` and returns the next history.
 
     ``payload`` lists the columns compared and stored from the batch; a history
     column absent from the batch is not compared and is NULL in a new version.
-    ``as_of`` is the run's time.  Nothing here reads the clock or collects.
+    A new version, and the closing of the version it replaces, take the time
+    of the batch row (``time_col``) when the batch has one, else ``as_of``;
+    soft deletes take ``as_of``, the run's time.  Nothing here reads the clock
+    or collects.
     """
     keys = list(keys)
     payload = [c for c in payload if c in batch.columns]
     t = F.lit(as_of).cast("timestamp")
+    row_time = [time_col] if time_col in batch.columns else []
 
-    incoming = collapse_run_rows(batch.select(*keys, *payload), keys, payload)
+    incoming = collapse_run_rows(batch.select(*keys, *row_time, *payload), keys, [*row_time, *payload])
+    incoming = incoming.select(
+        *keys, *payload, (F.col(time_col) if row_time else t).cast("timestamp").alias("_t")
+    )
     active = history.where(F.col("is_active")).select(
         *keys, *[F.col(c).alias(f"_a_{c}") for c in payload], F.lit(True).alias("_a_present")
     )
@@ -200,6 +209,7 @@ def merge_run(
         joined = incoming.join(active, cond, "full_outer").select(
             *[F.coalesce(incoming[k], active[k]).alias(k) for k in keys],
             *[incoming[c] for c in payload],
+            incoming["_t"],
             *[active[f"_a_{c}"] for c in payload],
             "_a_present",
             "_b_present",
@@ -207,22 +217,24 @@ def merge_run(
         change = change.when(~in_batch & has_active, F.lit("delete"))
     else:
         joined = incoming.join(active, keys, "left")
-    changes = joined.select(*keys, *payload, change.alias("_change")).where(F.col("_change").isNotNull())
+    changes = joined.select(
+        *keys, *payload, F.coalesce(F.col("_t"), t).alias("_t"), change.alias("_change")
+    ).where(F.col("_change").isNotNull())
 
     new_versions = changes.where(F.col("_change") != "delete").select(
         *keys,
         *payload,
         F.lit(True).alias("is_active"),
         F.col("_change").alias("record_type"),
-        t.alias("start_at"),
-        _TS_NULL.alias("end_at"),
-        t.alias("inserted_at"),
-        _TS_NULL.alias("updated_at"),
-        _TS_NULL.alias("deleted_at"),
+        F.col("_t").alias("start_at"),
+        _ts_null().alias("end_at"),
+        F.col("_t").alias("inserted_at"),
+        _ts_null().alias("updated_at"),
+        _ts_null().alias("deleted_at"),
         F.lit(run_id).cast("long").alias("run_id"),
     )
 
-    closing = changes.select(*keys, F.col("_change").alias("_close"), F.lit(True).alias("_closing_active"))
+    closing = changes.select(*keys, F.col("_change").alias("_close"), F.col("_t").alias("_close_t"))
     hist = history.join(closing, keys, "left")
     closes = F.col("is_active") & F.col("_close").isNotNull()
     is_update = closes & (F.col("_close") == "update")
@@ -232,10 +244,10 @@ def merge_run(
         F.when(closes, F.lit(False)).otherwise(F.col("is_active")).alias("is_active"),
         F.when(is_delete, F.lit("delete")).otherwise(F.col("record_type")).alias("record_type"),
         F.col("start_at"),
-        F.when(closes, t).otherwise(F.col("end_at")).alias("end_at"),
+        F.when(closes, F.col("_close_t")).otherwise(F.col("end_at")).alias("end_at"),
         F.col("inserted_at"),
-        F.when(is_update, t).otherwise(F.col("updated_at")).alias("updated_at"),
-        F.when(is_delete, t).otherwise(F.col("deleted_at")).alias("deleted_at"),
+        F.when(is_update, F.col("_close_t")).otherwise(F.col("updated_at")).alias("updated_at"),
+        F.when(is_delete, F.col("_close_t")).otherwise(F.col("deleted_at")).alias("deleted_at"),
         F.col("run_id"),
     )
     return updated.unionByName(new_versions, allowMissingColumns=True)
@@ -327,7 +339,7 @@ def replay_history(
             nxt.alias("end_at"),
             F.col(time_col).alias("inserted_at"),
             nxt.alias("updated_at"),
-            _TS_NULL.alias("deleted_at"),
+            _ts_null().alias("deleted_at"),
             F.col(run_col).cast("long").alias("run_id"),
         )
 

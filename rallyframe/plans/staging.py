@@ -15,10 +15,10 @@ from rallyframe.functions import text as tx
 from rallyframe.operators import history as hist
 from rallyframe.sources import tables
 
-AUDIT_STAGE = [
-    F.col("is_active").alias("is_record_active"),
-    F.col("start_at").alias("loaded_at"),
-]
+
+def _audit_stage() -> list:
+    """The version's active flag and start time, as staged tables name them."""
+    return [F.col("is_active").alias("is_record_active"), F.col("start_at").alias("loaded_at")]
 
 
 # --------------------------------------------------------------------------
@@ -77,7 +77,7 @@ def _match_columns() -> list:
 
 def stage_matches(history: DataFrame) -> DataFrame:
     """Match versions with spaces for underscores in tournament and player names."""
-    return history.select(*_match_columns(), *AUDIT_STAGE)
+    return history.select(*_match_columns(), *_audit_stage())
 
 
 def stage_active_matches(active: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def _point_columns() -> list:
 
 def stage_points(history: DataFrame) -> DataFrame:
     """Point versions with an integer point number and repaired Unicode in names and scores."""
-    return history.select(*_point_columns(), *AUDIT_STAGE)
+    return history.select(*_point_columns(), *_audit_stage())
 
 
 def stage_active_points(active: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def stage_active_points(active: DataFrame) -> DataFrame:
 
 
 def _player_key() -> list:
-    return [F.col("player_url"), *AUDIT_STAGE]
+    return [F.col("player_url"), *_audit_stage()]
 
 
 def _gender_label(m_label: str, w_label: str):
@@ -197,7 +197,7 @@ def stage_players(history: DataFrame) -> DataFrame:
     cols.update(player_text_columns())
     cols.update(player_fact_columns())
     return history.select(
-        *[cols[n].alias(n) for n in STAGED_PLAYER_ORDER], *AUDIT_STAGE
+        *[cols[n].alias(n) for n in STAGED_PLAYER_ORDER], *_audit_stage()
     )
 
 
