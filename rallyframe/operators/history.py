@@ -57,38 +57,54 @@ AUDIT_COLUMNS = [
     "run_id",
 ]
 
-AUDIT_SCHEMA = [
-    T.StructField("is_active", T.BooleanType()),
-    T.StructField("record_type", T.StringType()),
-    T.StructField("start_at", T.TimestampType()),
-    T.StructField("end_at", T.TimestampType()),
-    T.StructField("inserted_at", T.TimestampType()),
-    T.StructField("updated_at", T.TimestampType()),
-    T.StructField("deleted_at", T.TimestampType()),
-    T.StructField("run_id", T.LongType()),
-]
 
-def _ts_null():
-    return F.lit(None).cast("timestamp")
+AUDIT_TIMES = ["start_at", "end_at", "inserted_at", "updated_at", "deleted_at"]
+
+
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _cols(names: Sequence[str], prefix: str = "") -> list[str]:
+    return [f"{prefix}{_q(n)}" + (f" AS {_q(n)}" if prefix else "") for n in names]
+
+
+def _struct(names: Sequence[str], prefix: str = "") -> str:
+    return "struct(" + ", ".join(f"{prefix}{_q(n)} AS {_q(n)}" for n in names) + ")"
+
+
+def _all_null(names: Sequence[str], prefix: str = "") -> str:
+    return " AND ".join(f"{prefix}{_q(n)} IS NULL" for n in names) if names else "false"
+
+
+def _time_type(batch_schema: T.StructType, time_col: str) -> T.DataType:
+    by_name = {f.name: f.dataType for f in batch_schema.fields}
+    return by_name.get(time_col, T.TimestampType())
 
 
-def history_schema(batch_schema: T.StructType, keys: Sequence[str], payload: Sequence[str]) -> T.StructType:
-    """Schema of a history built from batches of ``batch_schema``."""
+def history_schema(
+    batch_schema: T.StructType, keys: Sequence[str], payload: Sequence[str], time_col: str = "loaded_at"
+) -> T.StructType:
+    """Schema of a history built from batches of ``batch_schema``.
+
+    Audit times take the type of the batches' clock column, so a clock
+    without time zone stays without one.
+    """
     by_name = {f.name: f for f in batch_schema.fields}
+    tt = _time_type(batch_schema, time_col)
     fields = [T.StructField(c, by_name[c].dataType) for c in list(keys) + list(payload)]
-    return T.StructType(fields + AUDIT_SCHEMA)
+    audit = [
+        T.StructField("is_active", T.BooleanType()),
+        T.StructField("record_type", T.StringType()),
+        *[T.StructField(c, tt) for c in AUDIT_TIMES],
+        T.StructField("run_id", T.LongType()),
+    ]
+    return T.StructType(fields + audit)
 
 
-def empty_history(spark: SparkSession, batch_schema: T.StructType, keys, payload) -> DataFrame:
+def empty_history(spark: SparkSession, batch_schema: T.StructType, keys, payload, time_col="loaded_at") -> DataFrame:
     """First load: a history with the batch's columns and the audit columns, no rows."""
-    return spark.createDataFrame([], history_schema(batch_schema, keys, payload))
-
-
-def _conflict_error(keys: Sequence[str], run: Column | None = None) -> Column:
-    parts = [F.lit("two different rows for one key in one run: "), F.to_json(F.struct(*keys))]
-    if run is not None:
-        parts += [F.lit(" run "), run.cast("string")]
-    return F.raise_error(F.concat(*parts))
+    return spark.createDataFrame([], history_schema(batch_schema, keys, payload, time_col))
 
 
 def collapse_run_rows(
@@ -96,28 +112,19 @@ def collapse_run_rows(
 ) -> DataFrame:
     """One row per key (and ``group_extra``): identical rows collapse, different ones fail.
 
-    A single hash aggregate with map-side partial aggregation, so a key that
-    repeats many times is combined before the shuffle.  Returns the key
-    columns, ``group_extra`` and ``fields``.
+    Returns the key columns, ``group_extra`` and ``_row``, a struct of
+    ``fields``.  One aggregate with map-side partial aggregation, so copies
+    of a row are combined before the shuffle however many there are.
     """
-    row = F.struct(*fields)
-    agg = rows.groupBy(*keys, *group_extra).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-    run = F.col(group_extra[0]) if group_extra else None
-    checked = agg.select(
-        *keys,
-        *group_extra,
-        F.when(F.col("_lo") == F.col("_hi"), F.col("_lo"))
-        .otherwise(_conflict_error(keys, run))
-        .alias("_row"),
+    group = list(keys) + list(group_extra)
+    row = _struct(fields)
+    agg = rows.groupBy(*group).agg(F.expr(f"min({row})").alias("_lo"), F.expr(f"max({row})").alias("_hi"))
+    where = f"to_json(struct({', '.join(_q(k) for k in group)}))"
+    return agg.selectExpr(
+        *_cols(group),
+        "CASE WHEN _lo = _hi THEN _lo ELSE raise_error(concat("
+        f"'two different rows for one key in one run: ', {where})) END AS _row",
     )
-    return checked.select(*keys, *group_extra, *[F.col("_row")[f].alias(f) for f in fields])
-
-
-def _all_null(cols: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNull()
-    return cond
 
 
 # --------------------------------------------------------------------------
@@ -181,74 +188,62 @@ def merge_run(
     """
     keys = list(keys)
     payload = [c for c in payload if c in batch.columns]
-    t = F.lit(as_of).cast("timestamp")
-    row_time = [time_col] if time_col in batch.columns else []
-
-    incoming = collapse_run_rows(batch.select(*keys, *row_time, *payload), keys, [*row_time, *payload])
-    incoming = incoming.select(
-        *keys, *payload, (F.col(time_col) if row_time else t).cast("timestamp").alias("_t")
-    )
-    active = history.where(F.col("is_active")).select(
-        *keys, *[F.col(c).alias(f"_a_{c}") for c in payload], F.lit(True).alias("_a_present")
+    hist_types = {f.name: f.dataType for f in history.schema.fields}
+    tt = hist_types.get("start_at", T.TimestampType())
+    has_time = time_col in batch.columns
+    fields = ([time_col] if has_time else []) + payload
+    failed = [c for c in (failed_columns or []) if c in payload]
+
+    incoming = collapse_run_rows(batch, keys, fields).selectExpr(
+        *_cols(keys),
+        _struct(payload, "_row.") + " AS _p",
+        (f"_row.{_q(time_col)}" if has_time else "CAST(NULL AS TIMESTAMP)") + " AS _t",
+        f"({_all_null(failed, '_row.')}) AS _failed",
     )
-    b_row = F.struct(*[F.col(c) for c in payload])
-    a_row = F.struct(*[F.col(f"_a_{c}").alias(c) for c in payload])
-    has_active = F.col("_a_present").isNotNull()
-    in_batch = F.col("_b_present").isNotNull()
-    ignored = F.lit(False)
-    if failed_columns:
-        ignored = has_active & _all_null([c for c in failed_columns if c in payload])
-
-    change = (
-        F.when(in_batch & ~has_active, F.lit("insert"))
-        .when(in_batch & has_active & ~ignored & ~b_row.eqNullSafe(a_row), F.lit("update"))
-    )
-    incoming = incoming.withColumn("_b_present", F.lit(True))
+    active = history.where("is_active").selectExpr(*_cols(keys), _struct(payload) + " AS _a")
     if delete_missing:
         cond = [incoming[k].eqNullSafe(active[k]) for k in keys]
         joined = incoming.join(active, cond, "full_outer").select(
             *[F.coalesce(incoming[k], active[k]).alias(k) for k in keys],
-            *[incoming[c] for c in payload],
-            incoming["_t"],
-            *[active[f"_a_{c}"] for c in payload],
-            "_a_present",
-            "_b_present",
+            "_p", "_t", "_failed", "_a",
         )
-        change = change.when(~in_batch & has_active, F.lit("delete"))
     else:
         joined = incoming.join(active, keys, "left")
-    changes = joined.select(
-        *keys, *payload, F.coalesce(F.col("_t"), t).alias("_t"), change.alias("_change")
-    ).where(F.col("_change").isNotNull())
-
-    new_versions = changes.where(F.col("_change") != "delete").select(
-        *keys,
-        *payload,
-        F.lit(True).alias("is_active"),
-        F.col("_change").alias("record_type"),
-        F.col("_t").alias("start_at"),
-        _ts_null().alias("end_at"),
-        F.col("_t").alias("inserted_at"),
-        _ts_null().alias("updated_at"),
-        _ts_null().alias("deleted_at"),
-        F.lit(run_id).cast("long").alias("run_id"),
+    change = (
+        "CASE WHEN _p IS NOT NULL AND _a IS NULL THEN 'insert' "
+        "WHEN _p IS NOT NULL AND NOT _failed AND NOT (_p <=> _a) THEN 'update' "
+        + ("WHEN _p IS NULL AND _a IS NOT NULL THEN 'delete' " if delete_missing else "")
+        + "END"
     )
-
-    closing = changes.select(*keys, F.col("_change").alias("_close"), F.col("_t").alias("_close_t"))
-    hist = history.join(closing, keys, "left")
-    closes = F.col("is_active") & F.col("_close").isNotNull()
-    is_update = closes & (F.col("_close") == "update")
-    is_delete = closes & (F.col("_close") == "delete")
-    updated = hist.select(
-        *[c for c in history.columns if c not in AUDIT_COLUMNS],
-        F.when(closes, F.lit(False)).otherwise(F.col("is_active")).alias("is_active"),
-        F.when(is_delete, F.lit("delete")).otherwise(F.col("record_type")).alias("record_type"),
-        F.col("start_at"),
-        F.when(closes, F.col("_close_t")).otherwise(F.col("end_at")).alias("end_at"),
-        F.col("inserted_at"),
-        F.when(is_update, F.col("_close_t")).otherwise(F.col("updated_at")).alias("updated_at"),
-        F.when(is_delete, F.col("_close_t")).otherwise(F.col("deleted_at")).alias("deleted_at"),
-        F.col("run_id"),
+    changes = joined.withColumn("_run_t", F.lit(as_of).cast(tt)).selectExpr(
+        *_cols(keys), "_p", "CAST(coalesce(_t, _run_t) AS " + tt.simpleString() + ") AS _t",
+        f"{change} AS _change",
+    ).where("_change IS NOT NULL")
+
+    new_versions = changes.where("_change <> 'delete'").selectExpr(
+        *_cols(keys),
+        *[f"_p.{_q(c)} AS {_q(c)}" for c in payload],
+        "true AS is_active",
+        "_change AS record_type",
+        "_t AS start_at",
+        f"CAST(NULL AS {tt.simpleString()}) AS end_at",
+        "_t AS inserted_at",
+        f"CAST(NULL AS {tt.simpleString()}) AS updated_at",
+        f"CAST(NULL AS {tt.simpleString()}) AS deleted_at",
+        f"CAST({int(run_id)} AS BIGINT) AS run_id",
+    )
+    closing = changes.selectExpr(*_cols(keys), "_change AS _close", "_t AS _close_t")
+    closes = "(is_active AND _close IS NOT NULL)"
+    updated = history.join(closing, keys, "left").selectExpr(
+        *_cols([c for c in history.columns if c not in AUDIT_COLUMNS]),
+        f"CASE WHEN {closes} THEN false ELSE is_active END AS is_active",
+        f"CASE WHEN {closes} AND _close = 'delete' THEN 'delete' ELSE record_type END AS record_type",
+        "start_at",
+        f"CASE WHEN {closes} THEN _close_t ELSE end_at END AS end_at",
+        "inserted_at",
+        f"CASE WHEN {closes} AND _close = 'update' THEN _close_t ELSE updated_at END AS updated_at",
+        f"CASE WHEN {closes} AND _close = 'delete' THEN _close_t ELSE deleted_at END AS deleted_at",
+        "run_id",
     )
     return updated.unionByName(new_versions, allowMissingColumns=True)
 
@@ -258,7 +253,7 @@ def merge_run(
 
 
 def run_clock(batches: DataFrame, run_col: str = "run_id", time_col: str = "loaded_at") -> DataFrame:
-    """One row per run: its id, its time (earliest ``loaded_at``), its position, the next run's time.
+    """One row per run: its id, its time (earliest ``loaded_at``) and the next run's time.
 
     The table has one row per ingest run, so ordering it globally is cheap; its
     size follows the number of runs, not the data volume.
@@ -267,7 +262,6 @@ def run_clock(batches: DataFrame, run_col: str = "run_id", time_col: str = "load
     order = Window.orderBy(run_col)
     return runs.select(
         F.col(run_col),
-        F.col("_t").alias("_run_t"),
         F.row_number().over(order).alias("_run_seq"),
         F.lead("_t").over(order).alias("_next_run_t"),
     )
@@ -291,92 +285,73 @@ def replay_history(
     """
     keys = list(keys)
     payload = list(payload)
-    per_run = collapse_run_rows(
-        batches.select(*keys, run_col, time_col, *payload), keys, [time_col, *payload], [run_col]
+    kq = ", ".join(_q(k) for k in keys)
+    rq = _q(run_col)
+    per_run = collapse_run_rows(batches, keys, [time_col, *payload], [run_col]).selectExpr(
+        *_cols(keys), rq, f"_row.{_q(time_col)} AS _t", _struct(payload, "_row.") + " AS _p",
+        f"({_all_null(failed_columns or [], '_row.')}) AS _failed",
     )
     if delete_missing:
         clock = run_clock(batches, run_col, time_col)
-        per_run = per_run.join(clock.select(run_col, "_run_seq", "_next_run_t"), run_col)
-
-    w = Window.partitionBy(*keys).orderBy(run_col)
-    p = F.struct(*payload)
-    first = F.lag(run_col).over(w).isNull()
-    if delete_missing:
-        gap = F.coalesce(F.col("_run_seq") - F.lag("_run_seq").over(w) > 1, F.lit(False))
-    else:
-        gap = F.lit(False)
-    marked = per_run.select(
+        per_run = per_run.join(clock, run_col)
+    w = f"OVER (PARTITION BY {kq} ORDER BY {rq})"
+    gap = f"coalesce(_run_seq - lag(_run_seq) {w} > 1, false)" if delete_missing else "false"
+    marked = per_run.selectExpr("*", f"lag({rq}) {w} IS NULL AS _first", f"{gap} AS _gap")
+    marked = marked.selectExpr(
+        "*", "NOT _first AND NOT _gap AND _failed AS _ignored"
+    ).selectExpr("*", "CASE WHEN NOT _ignored THEN _p END AS _eff")
+    marked = marked.selectExpr(
         "*",
-        p.alias("_p"),
-        first.alias("_first"),
-        gap.alias("_gap"),
-    )
-    has_active = ~F.col("_first") & ~F.col("_gap")
-    ignored = F.lit(False)
-    if failed_columns:
-        ignored = has_active & _all_null(failed_columns)
-    marked = marked.withColumn("_ignored", ignored).withColumn(
-        "_eff", F.when(~F.col("_ignored"), F.col("_p"))
-    )
-    prev_eff = F.last("_eff", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    new_version = (
-        F.col("_first") | F.col("_gap") | (~F.col("_ignored") & ~F.col("_p").eqNullSafe(prev_eff))
-    )
-    marked = marked.withColumn("_new", new_version).withColumn(
-        "_type", F.when(F.col("_first") | F.col("_gap"), F.lit("insert")).otherwise(F.lit("update"))
+        f"last(_eff, true) OVER (PARTITION BY {kq} ORDER BY {rq} "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _prev",
+    ).selectExpr(
+        "*",
+        "_first OR _gap OR (NOT _ignored AND NOT (_p <=> _prev)) AS _new",
+        "CASE WHEN _first OR _gap THEN 'insert' ELSE 'update' END AS _type",
     )
+    expand = [f"_p.{_q(c)} AS {_q(c)}" for c in payload]
 
     if not delete_missing:
-        versions = marked.where("_new")
-        wv = Window.partitionBy(*keys).orderBy(run_col)
-        nxt = F.lead(time_col).over(wv)
-        return versions.select(
-            *keys,
-            *payload,
-            nxt.isNull().alias("is_active"),
-            F.col("_type").alias("record_type"),
-            F.col(time_col).alias("start_at"),
-            nxt.alias("end_at"),
-            F.col(time_col).alias("inserted_at"),
-            nxt.alias("updated_at"),
-            _ts_null().alias("deleted_at"),
-            F.col(run_col).cast("long").alias("run_id"),
+        nxt = f"lead(_t) {w}"
+        return marked.where("_new").selectExpr(
+            *_cols(keys), *expand,
+            f"{nxt} IS NULL AS is_active", "_type AS record_type", "_t AS start_at",
+            f"{nxt} AS end_at", "_t AS inserted_at", f"{nxt} AS updated_at",
+            "CAST(NULL AS " + _time_type(batches.schema, time_col).simpleString() + ") AS deleted_at",
+            f"CAST({rq} AS BIGINT) AS run_id",
         )
 
     # With deletes, a version ends at the next appearance if that one is an
     # update, or is deleted by the run right after its last appearance.
-    nxt_new = F.lead("_new").over(w)
-    ends_streak = nxt_new.isNull() | nxt_new
-    marked = marked.select(
+    marked = marked.selectExpr(
         "*",
-        F.sum(F.col("_new").cast("int")).over(w).alias("_version_no"),
-        ends_streak.alias("_ends"),
-        F.lead("_type").over(w).alias("_next_type"),
-        F.lead(time_col).over(w).alias("_next_t"),
-    )
-    closed_by_update = F.col("_ends") & F.col("_next_t").isNotNull() & (F.col("_next_type") == "update")
-    deleted = F.col("_ends") & ~closed_by_update & F.col("_next_run_t").isNotNull()
-    marked = marked.select(
+        f"sum(CAST(_new AS INT)) {w} AS _version_no",
+        f"coalesce(lead(_new) {w}, true) AS _ends",
+        f"lead(_type) {w} AS _next_type",
+        f"lead(_t) {w} AS _next_t",
+    ).selectExpr(
+        "*",
+        "_ends AND _next_t IS NOT NULL AND _next_type = 'update' AS _by_update",
+    ).selectExpr(
         "*",
-        F.when(closed_by_update, F.col("_next_t")).alias("_upd_t"),
-        F.when(deleted, F.col("_next_run_t")).alias("_del_t"),
+        "CASE WHEN _by_update THEN _next_t END AS _upd_t",
+        "CASE WHEN _ends AND NOT _by_update AND _next_run_t IS NOT NULL THEN _next_run_t END AS _del_t",
     )
-    start = F.min_by(F.struct(time_col, run_col, "_type", *payload), F.col(run_col))
-    end = F.max_by(F.struct("_upd_t", "_del_t"), F.col(run_col))
-    versions = marked.groupBy(*keys, "_version_no").agg(start.alias("_s"), end.alias("_e"))
-    upd = F.col("_e._upd_t")
-    dele = F.col("_e._del_t")
-    return versions.select(
-        *keys,
-        *[F.col("_s")[c].alias(c) for c in payload],
-        (upd.isNull() & dele.isNull()).alias("is_active"),
-        F.when(dele.isNotNull(), F.lit("delete")).otherwise(F.col("_s._type")).alias("record_type"),
-        F.col("_s")[time_col].alias("start_at"),
-        F.coalesce(upd, dele).alias("end_at"),
-        F.col("_s")[time_col].alias("inserted_at"),
-        upd.alias("updated_at"),
-        dele.alias("deleted_at"),
-        F.col("_s")[run_col].cast("long").alias("run_id"),
+    versions = marked.groupBy(*keys, "_version_no").agg(
+        F.expr(f"min_by(struct(_t, {rq} AS _run, _type, _p), {rq})").alias("_s"),
+        F.expr(f"max_by(struct(_upd_t, _del_t), {rq})").alias("_e"),
+    )
+    return versions.selectExpr(
+        *_cols(keys),
+        *[f"_s._p.{_q(c)} AS {_q(c)}" for c in payload],
+        "_e._upd_t IS NULL AND _e._del_t IS NULL AS is_active",
+        "CASE WHEN _e._del_t IS NOT NULL THEN 'delete' ELSE _s._type END AS record_type",
+        "_s._t AS start_at",
+        "coalesce(_e._upd_t, _e._del_t) AS end_at",
+        "_s._t AS inserted_at",
+        "_e._upd_t AS updated_at",
+        "_e._del_t AS deleted_at",
+        "CAST(_s._run AS BIGINT) AS run_id",
     )
 
 
@@ -387,7 +362,8 @@ def active_rows(history: DataFrame) -> DataFrame:
 
 def as_of(history: DataFrame, ts) -> DataFrame:
     """Versions current at ``ts``: started at or before it and not ended by then."""
-    t = F.lit(ts).cast("timestamp")
+    tt = dict((f.name, f.dataType) for f in history.schema.fields).get("start_at", T.TimestampType())
+    t = F.lit(ts).cast(tt)
     return history.where(
         (F.col("start_at") <= t) & (F.col("end_at").isNull() | (F.col("end_at") > t))
     )
@@ -399,6 +375,7 @@ def latest_payload(
     payload: Sequence[str],
     failed_columns: Sequence[str] | None = None,
     run_col: str = "run_id",
+    time_col: str = "loaded_at",
 ) -> DataFrame:
     """Keys and payload of the active versions a full replay would leave (no deletes).
 
@@ -409,17 +386,18 @@ def latest_payload(
     """
     keys = list(keys)
     payload = list(payload)
-    per_run = collapse_run_rows(batches.select(*keys, run_col, *payload), keys, payload, [run_col])
+    rq = _q(run_col)
+    fields = [time_col, *payload] if time_col in batches.columns else payload
+    per_run = collapse_run_rows(batches, keys, fields, [run_col]).selectExpr(
+        *_cols(keys), rq, _struct(payload, "_row.") + " AS _p",
+        f"({_all_null(failed_columns or [], '_row.')}) AS _failed",
+    )
     if failed_columns:
-        usable = ~_all_null(failed_columns)
-        agg = per_run.groupBy(*keys).agg(
-            F.max_by(F.struct(*payload), F.when(usable, F.col(run_col))).alias("_good"),
-            F.min_by(F.struct(*payload), F.col(run_col)).alias("_first"),
-        )
-        chosen = F.coalesce(F.col("_good"), F.col("_first"))
-        return agg.select(*keys, *[chosen[c].alias(c) for c in payload])
-    agg = per_run.groupBy(*keys).agg(F.max_by(F.struct(*payload), F.col(run_col)).alias("_p"))
-    return agg.select(*keys, *[F.col("_p")[c].alias(c) for c in payload])
+        chosen = "coalesce(max_by(_p, CASE WHEN NOT _failed THEN " + rq + " END), min_by(_p, " + rq + "))"
+    else:
+        chosen = f"max_by(_p, {rq})"
+    agg = per_run.groupBy(*keys).agg(F.expr(chosen).alias("_p"))
+    return agg.selectExpr(*_cols(keys), *[f"_p.{_q(c)} AS {_q(c)}" for c in payload])
 
 
 # --------------------------------------------------------------------------
@@ -474,7 +452,7 @@ def load_history(
     committed one are skipped.  ``stop_after`` limits how many runs this call
     applies (used to stop a load part way).  Returns the latest history.
     """
-    schema = history_schema(batches.schema, keys, payload)
+    schema = history_schema(batches.schema, keys, payload, time_col)
     history = read_history(spark, target, schema)
     done = applied_runs(spark, target)
     last = max(done) if done else None
@@ -493,7 +471,7 @@ def load_history(
         batch = batches.where(F.col(run_col) == F.lit(rid))
         nxt = merge_run(
             history, batch, keys, payload, rid, t, delete_missing=delete_missing,
-            failed_columns=failed_columns,
+            failed_columns=failed_columns, time_col=time_col,
         ).select(*schema.fieldNames())
         path = f"{target}/run={rid:020d}-{uuid.uuid4().hex}"
         nxt.write.mode("errorifexists").parquet(path)
