@@ -80,40 +80,57 @@ class ModelChecks:
     unique: list[str] = field(default_factory=list)
     unique_combination: list[list[str]] = field(default_factory=list)
     accepted_values: dict[str, list] = field(default_factory=dict)
+    # Further row-level rules: name -> a boolean column true for a failing row.
+    row_rules: dict[str, Column] = field(default_factory=dict)
+
+
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _sql_literal(v) -> str:
+    if isinstance(v, str):
+        return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return repr(v)
 
 
 def failure_counts(df: DataFrame, checks: ModelChecks) -> DataFrame:
     """Failures per declared check of one model: ``(model, check, failures)``.
 
-    Row-level rules (not NULL, accepted values) are counted in one aggregate;
-    each uniqueness rule is one grouping whose offending keys are then
-    counted.  Every check gives a row, zero included.
+    Row-level rules (not NULL, accepted values, further rules) are counted in
+    one aggregate, written as one list of SQL expressions; each uniqueness
+    rule is one grouping whose offending keys are then counted.  Every check
+    gives a row, zero included.
     """
-    row_level = []
+    names, exprs = [], []
     for c in checks.not_null:
-        row_level.append((f"not_null({c})", F.count_if(F.col(c).isNull())))
+        names.append(f"not_null({c})")
+        exprs.append(f"count_if({_q(c)} IS NULL)")
     for c, values in checks.accepted_values.items():
-        row_level.append((f"accepted_values({c})", F.count_if(outside_accepted(F.col(c), values))))
+        listed = ", ".join(_sql_literal(v) for v in _accepted(values))
+        names.append(f"accepted_values({c})")
+        exprs.append(f"count_if({_q(c)} IS NOT NULL AND {_q(c)} NOT IN ({listed}))")
+    rules = list(checks.row_rules.items())
     parts = []
-    if row_level:
-        counts = df.agg(*[expr.alias(f"c{i}") for i, (_, expr) in enumerate(row_level)])
-        stack = ", ".join(f"'{name}', c{i}" for i, (name, _) in enumerate(row_level))
-        parts.append(
-            counts.selectExpr(f"stack({len(row_level)}, {stack}) as (check, failures)")
-        )
+    if exprs or rules:
+        counts = df
+        if rules:
+            counts = df.select("*", *[F.coalesce(r, F.lit(False)).alias(f"_rule{i}") for i, (_, r) in enumerate(rules)])
+            for i, (name, _) in enumerate(rules):
+                names.append(name)
+                exprs.append(f"count_if(_rule{i})")
+        agg = counts.selectExpr(*[f"{e} AS c{i}" for i, e in enumerate(exprs)])
+        stack = ", ".join(f"{_sql_literal(n)}, c{i}" for i, n in enumerate(names))
+        parts.append(agg.selectExpr(f"stack({len(names)}, {stack}) AS (check, failures)"))
     for c in checks.unique:
         dup = check_unique(df, c)
-        parts.append(dup.agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit(f"unique({c})").alias("check"), "failures"
-        ))
+        label = f"unique({c})"
+        parts.append(dup.selectExpr("count(1) AS failures").selectExpr(f"{_sql_literal(label)} AS check", "failures"))
     for cols in checks.unique_combination:
         dup = check_unique_combination(df, cols)
-        parts.append(dup.agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit(f"unique_combination({', '.join(cols)})").alias("check"), "failures"
-        ))
+        label = f"unique_combination({', '.join(cols)})"
+        parts.append(dup.selectExpr("count(1) AS failures").selectExpr(f"{_sql_literal(label)} AS check", "failures"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select(
-        F.lit(checks.model).alias("model"), "check", F.col("failures").cast("long").alias("failures")
-    )
+    return out.selectExpr(f"{_sql_literal(checks.model)} AS model", "check", "CAST(failures AS BIGINT) AS failures")

@@ -152,11 +152,7 @@ def check_player_values(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def winners_disagree(points: DataFrame) -> DataFrame:
     """Points where the score-based and rally-based winners are both known and differ."""
-    return points.where(
-        F.col("point_winner_next_point").isNotNull()
-        & F.col("point_winner_rally").isNotNull()
-        & (F.col("point_winner_next_point") != F.col("point_winner_rally"))
-    ).select(
+    return points.where(winners_differ()).select(
         "match_url", "point_number_in_match", "point_server", "point_description",
         "point_winner_next_point", "point_winner_rally", "number_of_shots_in_point", "point_result",
     )
@@ -166,35 +162,44 @@ def check_winners_agree(spark: SparkSession, base_dir: str) -> DataFrame:
     return winners_disagree(pt.enriched_points(spark, base_dir))
 
 
+def winners_differ() -> F.Column:
+    """True for a point whose two winner inferences are both known and differ."""
+    nxt, rally = F.col("point_winner_next_point"), F.col("point_winner_rally")
+    return nxt.isNotNull() & rally.isNotNull() & (nxt != rally)
+
+
 def quality_report(spark: SparkSession, base_dir: str, spine_end=None) -> DataFrame:
     """Every declared check of the staged tables and models, with its failure count.
 
-    The point model is computed once and cached for its checks, as it feeds
-    most of them.
+    Row-level rules of a model (not NULL, accepted values, and for points the
+    agreement of the two winner inferences) are counted in one aggregate per
+    model; each uniqueness rule is one grouping.
     """
     m = mt.matches(spark, base_dir)
-    models = {
-        "matches": m,
-        "match_sets": mt.sets_model(m),
-        "match_points": pt.match_points(spark, base_dir),
-        "stage_matches": staging.staged_matches(spark, base_dir),
-        "stage_points": staging.staged_points(spark, base_dir),
-        "stage_players": staging.staged_players(spark, base_dir),
-        "stage_rounds": staging.read_rounds(spark, base_dir),
-        "stage_levels": staging.read_levels(spark, base_dir),
-        "stage_date_fixes": staging.read_date_fixes(spark, base_dir),
-        "stage_description_fixes": staging.read_description_fixes(spark, base_dir),
-    }
+    point_checks = DECLARED["match_points"]
+    point_checks = q.ModelChecks(
+        point_checks.model, point_checks.not_null, point_checks.unique,
+        point_checks.unique_combination, point_checks.accepted_values,
+        {"winners_agree": winners_differ()},
+    )
+    parts = [
+        q.failure_counts(m, DECLARED["matches"]),
+        q.failure_counts(mt.sets_model(m), DECLARED["match_sets"]),
+        q.failure_counts(pt.enriched_points(spark, base_dir), point_checks),
+        q.failure_counts(staging.staged_matches(spark, base_dir), DECLARED["stage_matches"]),
+        q.failure_counts(staging.staged_points(spark, base_dir), DECLARED["stage_points"]),
+        q.failure_counts(staging.staged_players(spark, base_dir), DECLARED["stage_players"]),
+        q.failure_counts(staging.read_rounds(spark, base_dir), DECLARED["stage_rounds"]),
+        q.failure_counts(staging.read_levels(spark, base_dir), DECLARED["stage_levels"]),
+        q.failure_counts(staging.read_date_fixes(spark, base_dir), DECLARED["stage_date_fixes"]),
+        q.failure_counts(staging.read_description_fixes(spark, base_dir), DECLARED["stage_description_fixes"]),
+    ]
     if spine_end is not None:
-        models["date_spine"] = date_spine(spark, "1900-01-01", spine_end)
-    out = None
-    for name, df in models.items():
-        part = q.failure_counts(df, DECLARED[name])
-        out = part if out is None else out.unionByName(part)
-    disagree = winners_disagree(pt.enriched_points(spark, base_dir)).agg(
-        F.count(F.lit(1)).alias("failures")
-    ).select(F.lit("match_points").alias("model"), F.lit("winners_agree").alias("check"), "failures")
-    return out.unionByName(disagree)
+        parts.append(q.failure_counts(date_spine(spark, "1900-01-01", spine_end), DECLARED["date_spine"]))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 # --------------------------------------------------------------------------

@@ -67,11 +67,8 @@ def matches_model(staged_active: DataFrame, date_fixes: DataFrame) -> DataFrame:
     """The match model from staged active match rows and staged date fixes."""
     m = apply_date_fixes(staged_active, date_fixes)
     winner = F.split_part(F.col("match_result"), F.lit(" d. "), F.lit(1))
-    m = m.withColumn("match_winner", winner)
-    m = m.withColumn(
-        "match_loser", tx.other_player("match_winner", "match_player_one", "match_player_two")
-    )
-    m = m.withColumn("match_year", F.year("match_date_valid").cast("int"))
+    m = m.select("*", winner.alias("match_winner"), F.year("match_date_valid").cast("int").alias("match_year"))
+    m = m.select("*", tx.other_player("match_winner", "match_player_one", "match_player_two").alias("match_loser"))
     rebuilt = tx.concat_skip_nulls(
         F.col("match_year").cast("string"), F.lit(" "), "match_tournament", F.lit(" "),
         "match_round", F.lit(": "), "match_player_one", F.lit(" vs "), "match_player_two",
