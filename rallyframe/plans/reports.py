@@ -227,3 +227,47 @@ def player_rank_changes(spark: SparkSession, base_dir: str) -> DataFrame:
         "player_url", "loaded_at", "previous_rank", "current_rank",
         (F.col("current_rank") - F.col("previous_rank")).alias("change"),
     )
+
+
+def hold_record(points: DataFrame) -> DataFrame:
+    """Per server: service games played, held and broken (tiebreak games excluded).
+
+    A game's server serves its last point, and the game goes to that point's
+    winner.  Games are first reduced to one row each (an aggregate per match
+    and game, a few points per group), then counted per server.
+    """
+    p = points.where(
+        F.col("game_number_in_match").isNotNull()
+        & (F.col("game_score_in_set") != "6-6")
+        & F.col("point_number_in_game").isNotNull()
+    )
+    games = p.groupBy("match_url", "game_number_in_match").agg(
+        F.max_by(F.struct("point_server", "point_winner"), F.col("point_number_in_game")).alias("_last")
+    ).where(F.col("_last.point_winner").isNotNull())
+    return games.groupBy(F.col("_last.point_server").alias("player")).agg(
+        _count().alias("service_games"),
+        F.count_if(F.col("_last.point_winner") == F.col("_last.point_server")).alias("held"),
+        F.count_if(F.col("_last.point_winner") != F.col("_last.point_server")).alias("broken"),
+    )
+
+
+def serve_hold_record(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per player: service games with a known winner, games held and games broken."""
+    return hold_record(pt.enriched_points(spark, base_dir))
+
+
+def tiebreak_points(points: DataFrame) -> DataFrame:
+    """Per player: tiebreak points played and won (game score 6-6, winner known)."""
+    p = points.where((F.col("game_score_in_set") == "6-6") & F.col("point_winner").isNotNull())
+    sides = p.select(F.col("point_server").alias("player"), "point_winner").unionByName(
+        p.select(F.col("point_receiver").alias("player"), "point_winner")
+    ).where(F.col("player").isNotNull())
+    return sides.groupBy("player").agg(
+        _count().alias("points"),
+        F.count_if(F.col("point_winner") == F.col("player")).alias("won"),
+    )
+
+
+def tiebreak_point_record(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per player: points played and won inside tiebreak games."""
+    return tiebreak_points(pt.enriched_points(spark, base_dir))

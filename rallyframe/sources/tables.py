@@ -67,6 +67,15 @@ def player_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "player_batches")
 
 
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:
+    """Scans a table of an existing database through Spark's JDBC source.
+
+    For histories kept in a relational database; the driver jar must be on the
+    cluster's classpath.  Filters and projections are pushed to the database.
+    """
+    return spark.read.jdbc(url, table, properties=properties or {})
+
+
 def load_seed(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Reads a headed CSV seed whose quoted fields may contain commas and quotes.
 
