@@ -166,8 +166,8 @@ def align_history(
     return history.select(*out, *AUDIT_COLUMNS)
 
 
-def merge_run(
-    history: DataFrame,
+def apply_run(
+    active: DataFrame,
     batch: DataFrame,
     keys: Sequence[str],
     payload: Sequence[str],
@@ -177,75 +177,95 @@ def merge_run(
     failed_columns: Sequence[str] | None = None,
     time_col: str = "loaded_at",
 ) -> DataFrame:
-    """Applies one landed run to ``history`` and returns the next history.
-
-    ``payload`` lists the columns compared and stored from the batch; a history
-    column absent from the batch is not compared and is NULL in a new version.
-    A new version, and the closing of the version it replaces, take the time
-    of the batch row (``time_col``) when the batch has one, else ``as_of``;
-    soft deletes take ``as_of``, the run's time.  Nothing here reads the clock
-    or collects.
+    """The active versions before a run, closed where the run changes them, plus its new versions.
+
+    Only active rows take part: closed versions never change again.  One full
+    outer join of the run's collapsed rows with the active rows decides, per
+    key, insert, update, soft delete or nothing.  A new version, and the
+    closing of the version it replaces, take the batch row's own time
+    (``time_col``) when the batch has one, else ``as_of``; soft deletes take
+    ``as_of``, the run's time.  Nothing here reads the clock or collects.
     """
     keys = list(keys)
     payload = [c for c in payload if c in batch.columns]
-    hist_types = {f.name: f.dataType for f in history.schema.fields}
-    tt = hist_types.get("start_at", T.TimestampType())
+    hist_types = {f.name: f.dataType for f in active.schema.fields}
+    tt = hist_types.get("start_at", T.TimestampType()).simpleString()
     has_time = time_col in batch.columns
     fields = ([time_col] if has_time else []) + payload
     failed = [c for c in (failed_columns or []) if c in payload]
+    others = [c for c in active.columns if c not in keys]
 
     incoming = collapse_run_rows(batch, keys, fields).selectExpr(
         *_cols(keys),
         _struct(payload, "_row.") + " AS _p",
-        (f"_row.{_q(time_col)}" if has_time else "CAST(NULL AS TIMESTAMP)") + " AS _t",
+        (f"_row.{_q(time_col)}" if has_time else f"CAST(NULL AS {tt})") + " AS _t",
         f"({_all_null(failed, '_row.')}) AS _failed",
     )
-    active = history.where("is_active").selectExpr(*_cols(keys), _struct(payload) + " AS _a")
-    if delete_missing:
-        cond = [incoming[k].eqNullSafe(active[k]) for k in keys]
-        joined = incoming.join(active, cond, "full_outer").select(
-            *[F.coalesce(incoming[k], active[k]).alias(k) for k in keys],
-            "_p", "_t", "_failed", "_a",
-        )
-    else:
-        joined = incoming.join(active, keys, "left")
+    current = active.selectExpr(*_cols(keys), _struct(payload) + " AS _a", _struct(others) + " AS _h")
+    cond = [incoming[k].eqNullSafe(current[k]) for k in keys]
+    joined = incoming.join(current, cond, "full_outer").select(
+        *[F.coalesce(incoming[k], current[k]).alias(k) for k in keys],
+        "_p", "_t", "_failed", "_a", "_h",
+    )
     change = (
         "CASE WHEN _p IS NOT NULL AND _a IS NULL THEN 'insert' "
         "WHEN _p IS NOT NULL AND NOT _failed AND NOT (_p <=> _a) THEN 'update' "
         + ("WHEN _p IS NULL AND _a IS NOT NULL THEN 'delete' " if delete_missing else "")
         + "END"
     )
-    changes = joined.withColumn("_run_t", F.lit(as_of).cast(tt)).selectExpr(
-        *_cols(keys), "_p", "CAST(coalesce(_t, _run_t) AS " + tt.simpleString() + ") AS _t",
-        f"{change} AS _change",
-    ).where("_change IS NOT NULL")
-
-    new_versions = changes.where("_change <> 'delete'").selectExpr(
+    decided = joined.withColumn("_run_t", F.lit(as_of).cast(tt)).selectExpr(
+        *_cols(keys), "_p", "_h", f"CAST(coalesce(_t, _run_t) AS {tt}) AS _t", f"{change} AS _change",
+    )
+    closes = "_change IS NOT NULL"
+    kept = decided.where("_h IS NOT NULL").selectExpr(
+        *_cols(keys),
+        *[f"_h.{_q(c)} AS {_q(c)}" for c in others if c not in AUDIT_COLUMNS],
+        f"CASE WHEN {closes} THEN false ELSE _h.is_active END AS is_active",
+        "CASE WHEN _change = 'delete' THEN 'delete' ELSE _h.record_type END AS record_type",
+        "_h.start_at AS start_at",
+        f"CASE WHEN {closes} THEN _t ELSE _h.end_at END AS end_at",
+        "_h.inserted_at AS inserted_at",
+        "CASE WHEN _change = 'update' THEN _t ELSE _h.updated_at END AS updated_at",
+        "CASE WHEN _change = 'delete' THEN _t ELSE _h.deleted_at END AS deleted_at",
+        "_h.run_id AS run_id",
+    )
+    new_versions = decided.where("_change IN ('insert', 'update')").selectExpr(
         *_cols(keys),
         *[f"_p.{_q(c)} AS {_q(c)}" for c in payload],
         "true AS is_active",
         "_change AS record_type",
         "_t AS start_at",
-        f"CAST(NULL AS {tt.simpleString()}) AS end_at",
+        f"CAST(NULL AS {tt}) AS end_at",
         "_t AS inserted_at",
-        f"CAST(NULL AS {tt.simpleString()}) AS updated_at",
-        f"CAST(NULL AS {tt.simpleString()}) AS deleted_at",
+        f"CAST(NULL AS {tt}) AS updated_at",
+        f"CAST(NULL AS {tt}) AS deleted_at",
         f"CAST({int(run_id)} AS BIGINT) AS run_id",
     )
-    closing = changes.selectExpr(*_cols(keys), "_change AS _close", "_t AS _close_t")
-    closes = "(is_active AND _close IS NOT NULL)"
-    updated = history.join(closing, keys, "left").selectExpr(
-        *_cols([c for c in history.columns if c not in AUDIT_COLUMNS]),
-        f"CASE WHEN {closes} THEN false ELSE is_active END AS is_active",
-        f"CASE WHEN {closes} AND _close = 'delete' THEN 'delete' ELSE record_type END AS record_type",
-        "start_at",
-        f"CASE WHEN {closes} THEN _close_t ELSE end_at END AS end_at",
-        "inserted_at",
-        f"CASE WHEN {closes} AND _close = 'update' THEN _close_t ELSE updated_at END AS updated_at",
-        f"CASE WHEN {closes} AND _close = 'delete' THEN _close_t ELSE deleted_at END AS deleted_at",
-        "run_id",
+    return kept.unionByName(new_versions, allowMissingColumns=True)
+
+
+def merge_run(
+    history: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    payload: Sequence[str],
+    run_id: int,
+    as_of,
+    delete_missing: bool = False,
+    failed_columns: Sequence[str] | None = None,
+    time_col: str = "loaded_at",
+) -> DataFrame:
+    """Applies one landed run to ``history`` and returns the next history.
+
+    ``payload`` lists the columns compared and stored from the batch; a history
+    column absent from the batch is not compared and is NULL in a new version.
+    Closed versions pass through untouched (no shuffle); see ``apply_run``.
+    """
+    changed = apply_run(
+        history.where("is_active"), batch, keys, payload, run_id, as_of,
+        delete_missing=delete_missing, failed_columns=failed_columns, time_col=time_col,
     )
-    return updated.unionByName(new_versions, allowMissingColumns=True)
+    return history.where("NOT is_active").unionByName(changed, allowMissingColumns=True)
 
 
 # --------------------------------------------------------------------------
@@ -402,6 +422,13 @@ def latest_payload(
 
 # --------------------------------------------------------------------------
 # resumable loader, one write per run
+#
+# A target folder holds one folder per applied run, ``run=<id>-<token>``,
+# written once and partitioned by ``is_active``: ``is_active=true`` is the
+# whole active set after the run, ``is_active=false`` the versions the run
+# closed.  Closed versions never change, so they are written exactly once;
+# the history is the closed rows of every committed run plus the active rows
+# of the latest one.  Spark's ``_SUCCESS`` marker commits a run.
 
 
 def _committed_runs(spark: SparkSession, target: str) -> dict[int, str]:
@@ -417,13 +444,37 @@ def _committed_runs(spark: SparkSession, target: str) -> dict[int, str]:
     return runs
 
 
+def _read_part(spark: SparkSession, paths: list[str], schema: T.StructType, active: bool) -> DataFrame:
+    body = T.StructType([f for f in schema.fields if f.name != "is_active"])
+    if paths:
+        df = spark.read.schema(body).parquet(*paths)
+    else:
+        df = spark.createDataFrame([], body)
+    return df.withColumn("is_active", F.lit(active)).select(*schema.fieldNames())
+
+
 def read_history(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    """The latest committed snapshot under ``target``, or an empty history."""
+    """The history committed under ``target`` (empty if none): closed versions plus the latest active set."""
+    committed = _committed_runs(spark, target)
+    if not committed:
+        return spark.createDataFrame([], schema)
+    closed = [
+        f"{p}/is_active=false" for _, p in sorted(committed.items())
+        if "is_active=false" in tables.list_dir(spark, p)
+    ]
+    latest = committed[max(committed)]
+    active = [f"{latest}/is_active=true"] if "is_active=true" in tables.list_dir(spark, latest) else []
+    return _read_part(spark, closed, schema, False).unionByName(_read_part(spark, active, schema, True))
+
+
+def read_active(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
+    """The active versions after the latest committed run (empty if none)."""
     committed = _committed_runs(spark, target)
     if not committed:
         return spark.createDataFrame([], schema)
     latest = committed[max(committed)]
-    return spark.read.schema(schema).parquet(latest).select(*schema.fieldNames())
+    active = [f"{latest}/is_active=true"] if "is_active=true" in tables.list_dir(spark, latest) else []
+    return _read_part(spark, active, schema, True)
 
 
 def applied_runs(spark: SparkSession, target: str) -> list[int]:
@@ -443,38 +494,37 @@ def load_history(
     time_col: str = "loaded_at",
     stop_after: int | None = None,
 ) -> DataFrame:
-    """Applies the runs of ``batches`` not yet in ``target``, one snapshot per run.
-
-    Each run's next history is written to its own new folder
-    ``run=<id>-<token>``; Spark's ``_SUCCESS`` marker commits it.  A restart
-    reads the latest committed snapshot and resumes at the next run, so a
-    stopped load never duplicates versions.  Runs at or below the latest
-    committed one are skipped.  ``stop_after`` limits how many runs this call
-    applies (used to stop a load part way).  Returns the latest history.
+    """Applies the runs of ``batches`` not yet in ``target``, one write per run.
+
+    Each run reads the active set the previous run committed, applies itself
+    (``apply_run``) and writes the new active set and the versions it closed
+    to its own new folder.  A restart resumes at the first run after the
+    latest committed one, so a stopped load never duplicates versions; runs
+    at or below it are skipped.  ``stop_after`` limits how many runs this call
+    applies.  Returns the history.
     """
     schema = history_schema(batches.schema, keys, payload, time_col)
-    history = read_history(spark, target, schema)
     done = applied_runs(spark, target)
     last = max(done) if done else None
     pending = batches
     if last is not None:
         pending = pending.where(F.col(run_col) > F.lit(last))
     # One row per run: the list of runs is small and drives one write each.
-    runs = (
-        pending.groupBy(run_col).agg(F.min(time_col).alias("t")).orderBy(run_col).collect()
-    )
+    runs = pending.groupBy(run_col).agg(F.min(time_col).alias("t")).orderBy(run_col).collect()
+    active = read_active(spark, target, schema)
     applied = 0
     for r in runs:
         if stop_after is not None and applied >= stop_after:
             break
         rid, t = r[run_col], r["t"]
         batch = batches.where(F.col(run_col) == F.lit(rid))
-        nxt = merge_run(
-            history, batch, keys, payload, rid, t, delete_missing=delete_missing,
+        out = apply_run(
+            active, batch, keys, payload, rid, t, delete_missing=delete_missing,
             failed_columns=failed_columns, time_col=time_col,
         ).select(*schema.fieldNames())
         path = f"{target}/run={rid:020d}-{uuid.uuid4().hex}"
-        nxt.write.mode("errorifexists").parquet(path)
-        history = spark.read.schema(schema).parquet(path)
+        out.write.mode("errorifexists").partitionBy("is_active").parquet(path)
+        active = _read_part(spark, [f"{path}/is_active=true"], schema, True) \
+            if "is_active=true" in tables.list_dir(spark, path) else _read_part(spark, [], schema, True)
         applied += 1
-    return history
+    return read_history(spark, target, schema)
