@@ -201,10 +201,14 @@ def apply_run(
         (f"_row.{_q(time_col)}" if has_time else f"CAST(NULL AS {tt})") + " AS _t",
         f"({_all_null(failed, '_row.')}) AS _failed",
     )
-    current = active.selectExpr(*_cols(keys), _struct(payload) + " AS _a", _struct(others) + " AS _h")
-    cond = [incoming[k].eqNullSafe(current[k]) for k in keys]
+    # The active side's keys take other names, so a batch and a history
+    # derived from one source still join without ambiguity.
+    current = active.selectExpr(
+        *[f"{_q(k)} AS _k{i}" for i, k in enumerate(keys)], _struct(payload) + " AS _a", _struct(others) + " AS _h"
+    )
+    cond = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
     joined = incoming.join(current, cond, "full_outer").select(
-        *[F.coalesce(incoming[k], current[k]).alias(k) for k in keys],
+        *[F.coalesce(F.col(k), F.col(f"_k{i}")).alias(k) for i, k in enumerate(keys)],
         "_p", "_t", "_failed", "_a", "_h",
     )
     change = (
