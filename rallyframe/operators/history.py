@@ -107,18 +107,33 @@ def empty_history(spark: SparkSession, batch_schema: T.StructType, keys, payload
     return spark.createDataFrame([], history_schema(batch_schema, keys, payload, time_col))
 
 
+def _row_bounds(rows: DataFrame, group: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    row = _struct(fields)
+    return rows.groupBy(*group).agg(F.expr(f"min({row})").alias("_lo"), F.expr(f"max({row})").alias("_hi"))
+
+
 def collapse_run_rows(
-    rows: DataFrame, keys: Sequence[str], fields: Sequence[str], group_extra: Sequence[str] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    fields: Sequence[str],
+    group_extra: Sequence[str] = (),
+    conflicts: str = "fail",
 ) -> DataFrame:
     """One row per key (and ``group_extra``): identical rows collapse, different ones fail.
 
     Returns the key columns, ``group_extra`` and ``_row``, a struct of
     ``fields``.  One aggregate with map-side partial aggregation, so copies
-    of a row are combined before the shuffle however many there are.
+    of a row are combined before the shuffle however many there are.  With
+    ``conflicts="skip"`` a group whose rows differ is left out instead of
+    failing the job (for reports that count such groups, see
+    ``conflicting_runs``).
     """
+    if conflicts not in ("fail", "skip"):
+        raise ValueError(f"conflicts must be 'fail' or 'skip', not {conflicts!r}")
     group = list(keys) + list(group_extra)
-    row = _struct(fields)
-    agg = rows.groupBy(*group).agg(F.expr(f"min({row})").alias("_lo"), F.expr(f"max({row})").alias("_hi"))
+    agg = _row_bounds(rows, group, fields)
+    if conflicts == "skip":
+        return agg.where("_lo = _hi").selectExpr(*_cols(group), "_lo AS _row")
     where = f"to_json(struct({', '.join(_q(k) for k in group)}))"
     return agg.selectExpr(
         *_cols(group),
@@ -127,6 +142,21 @@ def collapse_run_rows(
     )
 
 
+def conflicting_runs(
+    batches: DataFrame,
+    keys: Sequence[str],
+    fields: Sequence[str],
+    run_col: str = "run_id",
+) -> DataFrame:
+    """The (key, run) groups of landed rows that hold two or more different rows.
+
+    These are the groups a load refuses.  The same partial-aggregated
+    grouping as the load's collapse, so a report costs one pass.
+    """
+    group = list(keys) + [run_col]
+    return _row_bounds(batches, group, fields).where("NOT (_lo <=> _hi)").selectExpr(*_cols(group))
+
+
 # --------------------------------------------------------------------------
 # one run at a time
 
@@ -299,6 +329,7 @@ def replay_history(
     failed_columns: Sequence[str] | None = None,
     run_col: str = "run_id",
     time_col: str = "loaded_at",
+    conflicts: str = "fail",
 ) -> DataFrame:
     """The history that applying every run of ``batches`` in ascending run order produces.
 
@@ -311,7 +342,7 @@ def replay_history(
     payload = list(payload)
     kq = ", ".join(_q(k) for k in keys)
     rq = _q(run_col)
-    per_run = collapse_run_rows(batches, keys, [time_col, *payload], [run_col]).selectExpr(
+    per_run = collapse_run_rows(batches, keys, [time_col, *payload], [run_col], conflicts).selectExpr(
         *_cols(keys), rq, f"_row.{_q(time_col)} AS _t", _struct(payload, "_row.") + " AS _p",
         f"({_all_null(failed_columns or [], '_row.')}) AS _failed",
     )
@@ -400,19 +431,20 @@ def latest_payload(
     failed_columns: Sequence[str] | None = None,
     run_col: str = "run_id",
     time_col: str = "loaded_at",
+    conflicts: str = "fail",
 ) -> DataFrame:
     """Keys and payload of the active versions a full replay would leave (no deletes).
 
     Without deletes the active version of a key carries the payload of its
     latest run (failed pages aside), so this is one partial-aggregated
     ``max_by`` per key rather than a replay.  Conflicting rows within a run
-    still fail, as they fail the load.
+    still fail, as they fail the load, unless ``conflicts="skip"``.
     """
     keys = list(keys)
     payload = list(payload)
     rq = _q(run_col)
     fields = [time_col, *payload] if time_col in batches.columns else payload
-    per_run = collapse_run_rows(batches, keys, fields, [run_col]).selectExpr(
+    per_run = collapse_run_rows(batches, keys, fields, [run_col], conflicts).selectExpr(
         *_cols(keys), rq, _struct(payload, "_row.") + " AS _p",
         f"({_all_null(failed_columns or [], '_row.')}) AS _failed",
     )

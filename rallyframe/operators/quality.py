@@ -7,9 +7,9 @@
 * ``check_accepted_values``: non-NULL values outside an accepted list, with
   their counts (NULL always passes, so a NULL in the list is ignored).
 
-``failure_counts`` evaluates many rules over one model with a single
-aggregation pass for the row-level rules plus one grouping per uniqueness
-rule, and returns ``(model, check, failures)`` rows.
+``failure_counts`` evaluates every rule of one model in a single pass (window
+counts for the uniqueness rules) and returns ``(model, check, failures)``
+rows.
 """
 
 from __future__ import annotations
@@ -97,10 +97,13 @@ def _sql_literal(v) -> str:
 def failure_counts(df: DataFrame, checks: ModelChecks) -> DataFrame:
     """Failures per declared check of one model: ``(model, check, failures)``.
 
-    Row-level rules (not NULL, accepted values, further rules) are counted in
-    one aggregate, written as one list of SQL expressions; each uniqueness
-    rule is one grouping whose offending keys are then counted.  Every check
-    gives a row, zero included.
+    Every rule is counted in one pass over the model.  Row-level rules (not
+    NULL, accepted values, further rules) are conditional counts; a
+    uniqueness rule counts, per row, the rows sharing its columns (a window
+    partitioned by them) and counts the offending tuples once each.  A model
+    that is already partitioned by those columns (the point model by match,
+    a history by its key) needs no further shuffle for it, and the model is
+    never computed twice.  Every check gives a row, zero included.
     """
     names, exprs = [], []
     for c in checks.not_null:
@@ -110,27 +113,29 @@ def failure_counts(df: DataFrame, checks: ModelChecks) -> DataFrame:
         listed = ", ".join(_sql_literal(v) for v in _accepted(values))
         names.append(f"accepted_values({c})")
         exprs.append(f"count_if({_q(c)} IS NOT NULL AND {_q(c)} NOT IN ({listed}))")
-    rules = list(checks.row_rules.items())
-    parts = []
-    if exprs or rules:
-        counts = df
-        if rules:
-            counts = df.select("*", *[F.coalesce(r, F.lit(False)).alias(f"_rule{i}") for i, (_, r) in enumerate(rules)])
-            for i, (name, _) in enumerate(rules):
-                names.append(name)
-                exprs.append(f"count_if(_rule{i})")
-        agg = counts.selectExpr(*[f"{e} AS c{i}" for i, e in enumerate(exprs)])
-        stack = ", ".join(f"{_sql_literal(n)}, c{i}" for i, n in enumerate(names))
-        parts.append(agg.selectExpr(f"stack({len(names)}, {stack}) AS (check, failures)"))
-    for c in checks.unique:
-        dup = check_unique(df, c)
-        label = f"unique({c})"
-        parts.append(dup.selectExpr("count(1) AS failures").selectExpr(f"{_sql_literal(label)} AS check", "failures"))
-    for cols in checks.unique_combination:
-        dup = check_unique_combination(df, cols)
-        label = f"unique_combination({', '.join(cols)})"
-        parts.append(dup.selectExpr("count(1) AS failures").selectExpr(f"{_sql_literal(label)} AS check", "failures"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.selectExpr(f"{_sql_literal(checks.model)} AS model", "check", "CAST(failures AS BIGINT) AS failures")
+    extra = []
+    for i, (name, rule) in enumerate(checks.row_rules.items()):
+        extra.append(F.coalesce(rule, F.lit(False)).alias(f"_rule{i}"))
+        names.append(name)
+        exprs.append(f"count_if(_rule{i})")
+    groups = [([c], f"unique({c})", f"{_q(c)} IS NOT NULL AND ") for c in checks.unique]
+    groups += [
+        (list(cols), f"unique_combination({', '.join(cols)})", "") for cols in checks.unique_combination
+    ]
+    for j, (cols, label, guard) in enumerate(groups):
+        part = ", ".join(_q(c) for c in cols)
+        # One ordered spec for both, so they share one window operator and sort.
+        spec = f"PARTITION BY {part} ORDER BY {part}"
+        extra.append(
+            F.expr(f"count(1) OVER ({spec} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)").alias(f"_n{j}")
+        )
+        extra.append(F.expr(f"row_number() OVER ({spec})").alias(f"_r{j}"))
+        names.append(label)
+        exprs.append(f"count_if({guard}_n{j} > 1 AND _r{j} = 1)")
+    frame = df.select("*", *extra) if extra else df
+    agg = frame.selectExpr(*[f"{e} AS c{i}" for i, e in enumerate(exprs)])
+    stack = ", ".join(f"{_sql_literal(n)}, c{i}" for i, n in enumerate(names))
+    return agg.selectExpr(
+        f"{_sql_literal(checks.model)} AS model",
+        f"stack({len(names)}, {stack}) AS (check, failures)",
+    ).selectExpr("model", "check", "CAST(failures AS BIGINT) AS failures")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rallyframe.functions.calendar import date_spine
 from rallyframe.functions.text import repair_hyphens
+from rallyframe.operators import history as hist
 from rallyframe.operators import quality as q
 from rallyframe.plans import matches as mt
 from rallyframe.plans import points as pt
@@ -168,14 +169,41 @@ def winners_differ() -> F.Column:
     return nxt.isNotNull() & rally.isNotNull() & (nxt != rally)
 
 
+LANDED = {
+    "match_batches": (tables.MATCH_KEY, tables.MATCH_PAYLOAD),
+    "point_batches": (tables.POINT_KEY, tables.POINT_PAYLOAD),
+    "player_batches": (tables.PLAYER_KEY, tables.PLAYER_PAYLOAD),
+}
+
+
+def landed_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per landed table, the (key, run) groups with two different rows, which a load refuses."""
+    parts = []
+    for name, (keys, payload) in LANDED.items():
+        batches = tables.read_table(spark, base_dir, name)
+        fields = ["loaded_at", *[c for c in payload if c in batches.columns]]
+        found = hist.conflicting_runs(batches, keys, fields)
+        parts.append(found.selectExpr(
+            f"'{name}' AS model", "'one_row_per_key_in_run' AS check", "count(1) AS failures"
+        ))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.selectExpr("model", "check", "CAST(failures AS BIGINT) AS failures")
+
+
 def quality_report(spark: SparkSession, base_dir: str, spine_end=None) -> DataFrame:
-    """Every declared check of the staged tables and models, with its failure count.
+    """Every declared check of the landed and staged tables and the models, with its failure count.
 
     Row-level rules of a model (not NULL, accepted values, and for points the
     agreement of the two winner inferences) are counted in one aggregate per
-    model; each uniqueness rule is one grouping.
+    model; each uniqueness rule is one grouping.  Landed runs that hold two
+    different rows for one key are counted as failures of their table and
+    left out of the staged tables and models, so one bad run is reported
+    instead of stopping the report.
     """
-    m = mt.matches(spark, base_dir)
+    skip = "skip"
+    m = mt.matches(spark, base_dir, skip)
     point_checks = DECLARED["match_points"]
     point_checks = q.ModelChecks(
         point_checks.model, point_checks.not_null, point_checks.unique,
@@ -185,15 +213,25 @@ def quality_report(spark: SparkSession, base_dir: str, spine_end=None) -> DataFr
     parts = [
         q.failure_counts(m, DECLARED["matches"]),
         q.failure_counts(mt.sets_model(m), DECLARED["match_sets"]),
-        q.failure_counts(pt.enriched_points(spark, base_dir), point_checks),
-        q.failure_counts(staging.staged_matches(spark, base_dir), DECLARED["stage_matches"]),
-        q.failure_counts(staging.staged_points(spark, base_dir), DECLARED["stage_points"]),
-        q.failure_counts(staging.staged_players(spark, base_dir), DECLARED["stage_players"]),
+        q.failure_counts(pt.enriched_points(spark, base_dir, skip), point_checks),
+        q.failure_counts(
+            staging.stage_matches(staging.match_history(tables.match_batches(spark, base_dir), conflicts=skip)),
+            DECLARED["stage_matches"],
+        ),
+        q.failure_counts(
+            staging.stage_points(staging.point_history(tables.point_batches(spark, base_dir), conflicts=skip)),
+            DECLARED["stage_points"],
+        ),
+        q.failure_counts(
+            staging.stage_players(staging.player_history(tables.player_batches(spark, base_dir), conflicts=skip)),
+            DECLARED["stage_players"],
+        ),
         q.failure_counts(staging.read_rounds(spark, base_dir), DECLARED["stage_rounds"]),
         q.failure_counts(staging.read_levels(spark, base_dir), DECLARED["stage_levels"]),
         q.failure_counts(staging.read_date_fixes(spark, base_dir), DECLARED["stage_date_fixes"]),
         q.failure_counts(staging.read_description_fixes(spark, base_dir), DECLARED["stage_description_fixes"]),
     ]
+    parts.append(landed_conflicts(spark, base_dir))
     if spine_end is not None:
         parts.append(q.failure_counts(date_spine(spark, "1900-01-01", spine_end), DECLARED["date_spine"]))
     out = parts[0]

@@ -133,10 +133,10 @@ def sets_model(matches: DataFrame) -> DataFrame:
 # (spark, folder) entry points
 
 
-def matches(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One clean row per active match."""
+def matches(spark: SparkSession, base_dir: str, conflicts: str = "fail") -> DataFrame:
+    """One clean row per active match (``conflicts``: see ``staging.match_history``)."""
     active = staging.stage_active_matches(
-        staging.active_match_rows(tables.match_batches(spark, base_dir))
+        staging.active_match_rows(tables.match_batches(spark, base_dir), conflicts=conflicts)
     )
     return matches_model(active, staging.read_date_fixes(spark, base_dir))
 

@@ -25,36 +25,42 @@ def _audit_stage() -> list:
 # histories rebuilt from the landed runs
 
 
-def match_history(batches: DataFrame, delete_missing: bool = False) -> DataFrame:
+# ``conflicts`` chooses what two different rows of one key in one run do:
+# "fail" the job (as a load does) or "skip" that key's run (as the quality
+# report does, which counts them instead).
+
+
+def match_history(batches: DataFrame, delete_missing: bool = False, conflicts: str = "fail") -> DataFrame:
     """Every version of every match, as loading all landed runs in order produces."""
     return hist.replay_history(
-        batches, tables.MATCH_KEY, tables.MATCH_PAYLOAD, delete_missing=delete_missing
+        batches, tables.MATCH_KEY, tables.MATCH_PAYLOAD, delete_missing=delete_missing, conflicts=conflicts
     )
 
 
-def point_history(batches: DataFrame) -> DataFrame:
+def point_history(batches: DataFrame, conflicts: str = "fail") -> DataFrame:
     """Every version of every point-log row, keyed by match URL and point number text."""
-    return hist.replay_history(batches, tables.POINT_KEY, tables.POINT_PAYLOAD)
+    return hist.replay_history(batches, tables.POINT_KEY, tables.POINT_PAYLOAD, conflicts=conflicts)
 
 
-def player_history(batches: DataFrame) -> DataFrame:
+def player_history(batches: DataFrame, conflicts: str = "fail") -> DataFrame:
     """Every version of every player profile; failed pages never blank a known player."""
     return hist.replay_history(
         batches,
         tables.PLAYER_KEY,
         tables.PLAYER_PAYLOAD,
         failed_columns=tables.PLAYER_PROFILE_VARS,
+        conflicts=conflicts,
     )
 
 
-def active_match_rows(batches: DataFrame) -> DataFrame:
+def active_match_rows(batches: DataFrame, conflicts: str = "fail") -> DataFrame:
     """Keys and payload of the active match versions, without building the whole history."""
-    return hist.latest_payload(batches, tables.MATCH_KEY, tables.MATCH_PAYLOAD)
+    return hist.latest_payload(batches, tables.MATCH_KEY, tables.MATCH_PAYLOAD, conflicts=conflicts)
 
 
-def active_point_rows(batches: DataFrame) -> DataFrame:
+def active_point_rows(batches: DataFrame, conflicts: str = "fail") -> DataFrame:
     """Keys and payload of the active point versions, without building the whole history."""
-    return hist.latest_payload(batches, tables.POINT_KEY, tables.POINT_PAYLOAD)
+    return hist.latest_payload(batches, tables.POINT_KEY, tables.POINT_PAYLOAD, conflicts=conflicts)
 
 
 # --------------------------------------------------------------------------
