@@ -86,6 +86,36 @@ def head_to_head(spark: SparkSession, base_dir: str) -> DataFrame:
     return head_to_head_counts(mt.matches(spark, base_dir))
 
 
+def head_to_head_point_counts(points: DataFrame) -> DataFrame:
+    """Per unordered pair of listed players: matches charted, points charted and points won by each.
+
+    Counted first per (match, pair): the point model is already partitioned
+    by match, so that step needs no shuffle; only one row per match then
+    moves to the per-pair total.  Points of a match missing a listed player
+    are left out, since they name no pair.
+    """
+    one, two = F.col("match_player_one"), F.col("match_player_two")
+    named = points.where(one.isNotNull() & two.isNotNull()).select(
+        "match_url", "point_winner", F.least(one, two).alias("player_a"), F.greatest(one, two).alias("player_b")
+    )
+    per_match = named.groupBy("match_url", "player_a", "player_b").agg(
+        _count().alias("points"),
+        F.count_if(F.col("point_winner") == F.col("player_a")).alias("a_points"),
+        F.count_if(F.col("point_winner") == F.col("player_b")).alias("b_points"),
+    )
+    return per_match.groupBy("player_a", "player_b").agg(
+        _count().alias("matches"),
+        F.sum("points").cast("long").alias("points"),
+        F.sum("a_points").cast("long").alias("a_points"),
+        F.sum("b_points").cast("long").alias("b_points"),
+    )
+
+
+def player_head_to_head_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per unordered pair of players (binary text order): charted matches and points won by each."""
+    return head_to_head_point_counts(pt.enriched_points(spark, base_dir))
+
+
 def set_score_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often each set score occurs, with and without tiebreak, per gender."""
     m = mt.matches(spark, base_dir)
