@@ -145,3 +145,36 @@ def test_schema_evolution_keeps_keys_and_audit(spark):
     assert {"player_url", "ranked", "currentrank", "is_active", "run_id"} <= set(aligned.columns)
     assert "lastdate" not in aligned.columns
     assert aligned.where("is_active").groupBy("player_url").count().where("count > 1").count() == 0
+
+
+def _random_batches(spark, seed):
+    """Made-up landed runs: copies, NULL payloads, failed rows (all profile columns NULL), keys that skip runs."""
+    import random
+
+    rnd = random.Random(seed)
+    rows = []
+    for run in range(1, 6):
+        t = T[run]
+        for k in ["a", "b", "c", "d", "e"]:
+            if rnd.random() < 0.3:
+                continue
+            v = rnd.choice(["x", "y", None])
+            w = rnd.choice(["p", None])
+            if rnd.random() < 0.2:
+                v = w = None
+            row = (k, run, t, rnd.choice(["M", "W"]) if run == 1 else "M", v, w)
+            rows.append(row)
+            if rnd.random() < 0.3:
+                rows.append(row)
+    return spark.createDataFrame(rows, "k string, run_id long, loaded_at timestamp, g string, v string, w string")
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_replay_and_latest_payload_equal_run_by_run(spark, seed):
+    b = _random_batches(spark, seed)
+    opts = {"failed_columns": ["v", "w"]}
+    folded = _fold(spark, b, ["k"], ["g", "v", "w"], **opts)
+    replay = hist.replay_history(b, ["k"], ["g", "v", "w"], **opts)
+    assert rows_of(replay.select(*folded.columns)) == rows_of(folded)
+    latest = hist.latest_payload(b, ["k"], ["g", "v", "w"], **opts)
+    assert rows_of(latest) == rows_of(folded.where("is_active").select("k", "g", "v", "w"))
