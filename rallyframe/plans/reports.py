@@ -197,8 +197,9 @@ def shots_by_round(spark: SparkSession, base_dir: str) -> DataFrame:
     per_round = p.groupBy("match_round").agg(
         _count().alias("points"), F.avg("number_of_shots_in_point").alias("avg_shots")
     )
-    # The round lookup is a fixed list of a dozen codes.
-    rounds = F.broadcast(staging.read_rounds(spark, base_dir))
+    # Joined after the aggregate: both sides hold one row per round, and Spark
+    # picks the join from their measured sizes.
+    rounds = staging.read_rounds(spark, base_dir)
     return per_round.join(rounds, "match_round").select(
         "match_round", "match_round_name", "match_round_sort", "points", "avg_shots"
     ).orderBy("match_round_sort", "match_round")
