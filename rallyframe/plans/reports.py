@@ -156,9 +156,14 @@ def break_points(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _points_with_match(spark: SparkSession, base_dir: str, how: str) -> DataFrame:
+    """Points with their match's gender, tournament, year and round.
+
+    The point model carries these from its own join to the match model:
+    ``how="left"`` keeps every point (NULLs for a point whose match has no
+    active row), ``how="inner"`` only points of a known match.
+    """
     p = pt.enriched_points(spark, base_dir)
-    m = mt.matches(spark, base_dir).select("match_url", "match_gender", "match_tournament", "match_year", "match_round")
-    return p.join(m, "match_url", how)
+    return p.where(F.col("_match_found")) if how == "inner" else p
 
 
 def rally_length_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -216,14 +221,14 @@ def point_result_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 def match_point_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per match with points: points charted, points won by each listed player, and
     whether the player with more points won is the match winner."""
-    p = pt.enriched_points(spark, base_dir)
-    per_match = p.groupBy("match_url").agg(
+    # The match columns ride along with each point; grouping by them beside the
+    # URL costs no shuffle, as the point model is already partitioned by match.
+    p = pt.enriched_points(spark, base_dir).where(F.col("_match_found"))
+    j = p.groupBy("match_url", "match_player_one", "match_player_two", "match_winner").agg(
         _count().alias("points"),
         F.count_if(F.col("point_winner") == F.col("match_player_one")).alias("one_won"),
         F.count_if(F.col("point_winner") == F.col("match_player_two")).alias("two_won"),
     )
-    m = mt.matches(spark, base_dir).select("match_url", "match_player_one", "match_player_two", "match_winner")
-    j = per_match.join(m, "match_url")
     leader = F.when(F.col("one_won") > F.col("two_won"), F.col("match_player_one")).when(
         F.col("two_won") > F.col("one_won"), F.col("match_player_two")
     )
