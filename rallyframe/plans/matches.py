@@ -12,6 +12,8 @@ first).  Sets come from the result line, not from the point log.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,20 +98,25 @@ def matches_model(staged_active: DataFrame, date_fixes: DataFrame) -> DataFrame:
     )
 
 
-def explode_sets(matches: DataFrame) -> DataFrame:
+def explode_sets(matches: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per space-separated token of a non-empty match score, numbered from 1."""
     scored = matches.where(F.col("match_score").isNotNull() & (F.col("match_score") != ""))
     return scored.select(
         "match_url",
+        *carry,
         "match_winner",
         "match_loser",
         F.posexplode(F.split(F.col("match_score"), " ")).alias("_pos", "set_token"),
     ).withColumn("set_number_in_match", (F.col("_pos") + 1).cast("int"))
 
 
-def sets_model(matches: DataFrame) -> DataFrame:
-    """The set model: winner, loser and games of every parsable set token."""
-    tokens = explode_sets(matches).where(F.col("set_token").rlike(SET_TOKEN))
+def sets_model(matches: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The set model: winner, loser and games of every parsable set token.
+
+    ``carry`` names further match columns to keep on each set row (after the
+    URL), so a report by, say, gender needs no join back to the matches.
+    """
+    tokens = explode_sets(matches, carry).where(F.col("set_token").rlike(SET_TOKEN))
     a = F.regexp_extract("set_token", SET_TOKEN, 1).try_cast("int")
     b = F.regexp_extract("set_token", SET_TOKEN, 2).try_cast("int")
     tb = F.nullif(F.regexp_extract("set_token", SET_TOKEN, 4), F.lit("")).try_cast("int")
@@ -119,6 +126,7 @@ def sets_model(matches: DataFrame) -> DataFrame:
     loser_first = b > a
     return s.select(
         "match_url",
+        *carry,
         "set_number_in_match",
         F.when(winner_first | loser_first, F.concat_ws("-", F.greatest(a, b).cast("string"), F.least(a, b).cast("string"))).alias("set_score"),
         "set_tiebreaker_score",

@@ -118,10 +118,8 @@ def player_head_to_head_points(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def set_score_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often each set score occurs, with and without tiebreak, per gender."""
-    m = mt.matches(spark, base_dir)
-    sets = mt.sets_model(m).where(F.col("set_score").isNotNull())
-    genders = m.select("match_url", "match_gender")
-    return sets.join(genders, "match_url").groupBy(
+    sets = mt.sets_model(mt.matches(spark, base_dir), carry=["match_gender"]).where(F.col("set_score").isNotNull())
+    return sets.groupBy(
         "match_gender", "set_score", F.col("set_tiebreaker_score").isNotNull().alias("tiebreak")
     ).agg(_count().alias("sets"))
 
