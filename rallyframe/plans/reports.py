@@ -48,11 +48,9 @@ def player_return_record(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _player_sides(matches: DataFrame) -> DataFrame:
-    """Each match twice, once per listed player (two projections unioned, no join)."""
+    """Each match twice, once per listed player: one pass exploding the pair, no join or union."""
     cols = ["match_url", "match_winner", "match_loser"]
-    return matches.select(F.col("match_player_one").alias("player"), *cols).unionByName(
-        matches.select(F.col("match_player_two").alias("player"), *cols)
-    )
+    return matches.select(F.explode(F.array("match_player_one", "match_player_two")).alias("player"), *cols)
 
 
 def match_record(matches: DataFrame) -> DataFrame:
@@ -131,9 +129,11 @@ def tiebreak_record(spark: SparkSession, base_dir: str) -> DataFrame:
         & F.col("set_winner").isNotNull()
         & F.col("set_loser").isNotNull()
     )
-    sides = s.select(F.col("set_winner").alias("player"), F.lit(1).alias("w")).unionByName(
-        s.select(F.col("set_loser").alias("player"), F.lit(0).alias("w"))
+    pair = F.array(
+        F.struct(F.col("set_winner").alias("player"), F.lit(1).alias("w")),
+        F.struct(F.col("set_loser").alias("player"), F.lit(0).alias("w")),
     )
+    sides = s.select(F.inline(pair))
     return sides.groupBy("player").agg(_count().alias("played"), F.sum("w").cast("long").alias("won"))
 
 
@@ -293,8 +293,9 @@ def serve_hold_record(spark: SparkSession, base_dir: str) -> DataFrame:
 def tiebreak_points(points: DataFrame) -> DataFrame:
     """Per player: tiebreak points played and won (game score 6-6, winner known)."""
     p = points.where((F.col("game_score_in_set") == "6-6") & F.col("point_winner").isNotNull())
-    sides = p.select(F.col("point_server").alias("player"), "point_winner").unionByName(
-        p.select(F.col("point_receiver").alias("player"), "point_winner")
+    # Each point once per side, exploded in one pass so the model is derived once.
+    sides = p.select(
+        F.explode(F.array("point_server", "point_receiver")).alias("player"), "point_winner"
     ).where(F.col("player").isNotNull())
     return sides.groupBy("player").agg(
         _count().alias("points"),
