@@ -61,11 +61,32 @@ def check_accepted_values(df: DataFrame, column: str, values: Iterable) -> DataF
 
 
 def accepted_value_violations(checks: Sequence[tuple[DataFrame, str, Iterable]]) -> DataFrame:
-    """Union of ``check_accepted_values`` over several (frame, column, values), labelled by column."""
-    out = None
+    """``check_accepted_values`` over several (frame, column, values), labelled by column.
+
+    Checks of one frame share one pass: rows with any value outside its list
+    are kept, each failing (column, value) pair is inlined, and one grouping
+    with partial aggregation counts them, so a frame is derived once however
+    many of its columns are checked.
+    """
+    frames: dict[int, tuple[DataFrame, list[tuple[str, Iterable]]]] = {}
     for df, column, values in checks:
-        v = check_accepted_values(df, column, values).select(
-            F.lit(column).alias("column_name"), "value", "occurrences"
+        frames.setdefault(id(df), (df, []))[1].append((column, values))
+    out = None
+    for df, cols in frames.values():
+        bad = [outside_accepted(F.col(c), values) for c, values in cols]
+        any_bad = bad[0]
+        for b in bad[1:]:
+            any_bad = any_bad | b
+        pairs = F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"), b.alias("_bad"))
+            for (c, _), b in zip(cols, bad)
+        ])
+        v = (
+            df.where(any_bad)
+            .select(F.inline(pairs))
+            .where(F.col("_bad"))
+            .groupBy("column_name", "value")
+            .agg(F.count(F.lit(1)).alias("occurrences"))
         )
         out = v if out is None else out.unionByName(v)
     return out
