@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rallyframe.operators import history as hist
 from rallyframe.operators import quality as q
 from rallyframe.plans import checks
+from rallyframe.plans import points as pt
 from tests.conftest import table_dir
 
 
@@ -86,3 +87,14 @@ def test_quality_report_counts_refused_runs_instead_of_failing(spark):
     assert rows[("point_batches", "one_row_per_key_in_run")] == 0
     assert all(v >= 0 for v in rows.values())
     assert len(rows) == report.count()
+
+
+def _hash_shuffles(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_point_uniqueness_rule_adds_no_shuffle(spark):
+    model = pt.enriched_points(spark, table_dir("sf0.001"))
+    counted = q.failure_counts(model, checks.DECLARED["match_points"])
+    # The model is partitioned by match already; its uniqueness window reuses that.
+    assert _hash_shuffles(counted) == _hash_shuffles(model)
