@@ -28,7 +28,7 @@ BLOCK_CHARS = 16_000_000
 
 
 def squeeze(*values: Any) -> bytes:
-    return zstandard.compress(pickle.dumps(values, 5), 3)
+    return zstandard.compress(pickle.dumps(values, 5), 9)
 
 
 def unsqueeze(body: bytes) -> tuple:
@@ -62,7 +62,7 @@ def texts_of(batches: Iterable[pa.RecordBatch], chars: int = BLOCK_CHARS) -> Ite
 
 def bucket_count(spark: SparkSession) -> int:
     """Buckets follow the session's shuffle partitions, which are sized for the data."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def messages(block: int, documents: bytes, by_bucket: Iterable[tuple[int, bytes]]) -> pa.Table:
