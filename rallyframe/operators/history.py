@@ -17,8 +17,8 @@ time ``t``:
   ``'delete'`` (``end_at`` and ``deleted_at`` t); no row is added;
 * every other row is untouched.
 
-Identical rows of one key in one run count once; different rows of one key in
-one run fail the job.  With ``failed_columns``, a row whose listed columns are
+Of the rows of one key in one run, the latest counts; equal rows count once, and
+different rows of the same time fail the job.  With ``failed_columns``, a row whose listed columns are
 all NULL (a failed page) is ignored when its key already has an active version.
 
 Three forms share these rules:
@@ -30,9 +30,10 @@ Three forms share these rules:
     each key's runs.  This is the fast path for a full rebuild: the window
     partitions hold one row per run of a key, whatever the data volume.
 ``load_history``
-    applies pending runs one at a time, writing one snapshot per run under a
-    target folder; a restart resumes at the first run not yet written, and
-    replaying the latest run changes nothing.
+    keeps the landed rows and applies pending runs one at a time, writing one
+    snapshot per run under a target folder; rows that arrive late take the
+    history back to the run before theirs, and rows delivered again change
+    nothing.
 """
 
 from __future__ import annotations
@@ -107,9 +108,19 @@ def empty_history(spark: SparkSession, batch_schema: T.StructType, keys, payload
     return spark.createDataFrame([], history_schema(batch_schema, keys, payload, time_col))
 
 
-def _row_bounds(rows: DataFrame, group: Sequence[str], fields: Sequence[str]) -> DataFrame:
+def _latest_row(rows: DataFrame, group: Sequence[str], fields: Sequence[str], time_col: str) -> DataFrame:
+    """Per group the latest row (``_row``), and whether different rows share its time (``_mixed``).
+
+    The largest hash and the largest complement of a hash at the latest time belong to one row exactly if all rows
+    of that time are equal, so only one copy of a row is kept and shuffled.
+    """
     row = _struct(fields)
-    return rows.groupBy(*group).agg(F.expr(f"min({row})").alias("_lo"), F.expr(f"max({row})").alias("_hi"))
+    time = _q(time_col) if time_col in fields else "0"
+    found = rows.groupBy(*group).agg(
+        F.expr(f"max(struct({time} AS t, xxhash64({row}) AS h, {row} AS r))").alias("_top"),
+        F.expr(f"max(struct({time} AS t, ~xxhash64({row}) AS h))").alias("_low"),
+    )
+    return found.selectExpr(*_cols(group), "_top.r AS _row", "_top.h <> ~_low.h AS _mixed")
 
 
 def collapse_run_rows(
@@ -118,8 +129,9 @@ def collapse_run_rows(
     fields: Sequence[str],
     group_extra: Sequence[str] = (),
     conflicts: str = "fail",
+    time_col: str = "loaded_at",
 ) -> DataFrame:
-    """One row per key (and ``group_extra``): identical rows collapse, different ones fail.
+    """One row per key (and ``group_extra``): the latest; equal rows collapse, different ones of one time fail.
 
     Returns the key columns, ``group_extra`` and ``_row``, a struct of
     ``fields``.  One aggregate with map-side partial aggregation, so copies
@@ -131,13 +143,13 @@ def collapse_run_rows(
     if conflicts not in ("fail", "skip"):
         raise ValueError(f"conflicts must be 'fail' or 'skip', not {conflicts!r}")
     group = list(keys) + list(group_extra)
-    agg = _row_bounds(rows, group, fields)
+    agg = _latest_row(rows, group, fields, time_col)
     if conflicts == "skip":
-        return agg.where("_lo = _hi").selectExpr(*_cols(group), "_lo AS _row")
+        return agg.where("NOT _mixed").drop("_mixed")
     where = f"to_json(struct({', '.join(_q(k) for k in group)}))"
     return agg.selectExpr(
         *_cols(group),
-        "CASE WHEN _lo = _hi THEN _lo ELSE raise_error(concat("
+        "CASE WHEN NOT _mixed THEN _row ELSE raise_error(concat("
         f"'two different rows for one key in one run: ', {where})) END AS _row",
     )
 
@@ -147,14 +159,15 @@ def conflicting_runs(
     keys: Sequence[str],
     fields: Sequence[str],
     run_col: str = "run_id",
+    time_col: str = "loaded_at",
 ) -> DataFrame:
-    """The (key, run) groups of landed rows that hold two or more different rows.
+    """The (key, run) groups of landed rows whose latest time holds two or more different rows.
 
     These are the groups a load refuses.  The same partial-aggregated
     grouping as the load's collapse, so a report costs one pass.
     """
     group = list(keys) + [run_col]
-    return _row_bounds(batches, group, fields).where("NOT (_lo <=> _hi)").selectExpr(*_cols(group))
+    return _latest_row(batches, group, fields, time_col).where("_mixed").selectExpr(*_cols(group))
 
 
 # --------------------------------------------------------------------------
@@ -225,7 +238,7 @@ def apply_run(
     failed = [c for c in (failed_columns or []) if c in payload]
     others = [c for c in active.columns if c not in keys]
 
-    incoming = collapse_run_rows(batch, keys, fields).selectExpr(
+    incoming = collapse_run_rows(batch, keys, fields, time_col=time_col).selectExpr(
         *_cols(keys),
         _struct(payload, "_row.") + " AS _p",
         (f"_row.{_q(time_col)}" if has_time else f"CAST(NULL AS {tt})") + " AS _t",
@@ -342,7 +355,7 @@ def replay_history(
     payload = list(payload)
     kq = ", ".join(_q(k) for k in keys)
     rq = _q(run_col)
-    per_run = collapse_run_rows(batches, keys, [time_col, *payload], [run_col], conflicts).selectExpr(
+    per_run = collapse_run_rows(batches, keys, [time_col, *payload], [run_col], conflicts, time_col).selectExpr(
         *_cols(keys), rq, f"_row.{_q(time_col)} AS _t", _struct(payload, "_row.") + " AS _p",
         f"({_all_null(failed_columns or [], '_row.')}) AS _failed",
     )
@@ -444,7 +457,7 @@ def latest_payload(
     payload = list(payload)
     rq = _q(run_col)
     fields = [time_col, *payload] if time_col in batches.columns else payload
-    per_run = collapse_run_rows(batches, keys, fields, [run_col], conflicts).selectExpr(
+    per_run = collapse_run_rows(batches, keys, fields, [run_col], conflicts, time_col).selectExpr(
         *_cols(keys), rq, _struct(payload, "_row.") + " AS _p",
         f"({_all_null(failed_columns or [], '_row.')}) AS _failed",
     )
@@ -459,25 +472,59 @@ def latest_payload(
 # --------------------------------------------------------------------------
 # resumable loader, one write per run
 #
-# A target folder holds one folder per applied run, ``run=<id>-<token>``,
-# written once and partitioned by ``is_active``: ``is_active=true`` is the
-# whole active set after the run, ``is_active=false`` the versions the run
-# closed.  Closed versions never change, so they are written exactly once;
-# the history is the closed rows of every committed run plus the active rows
-# of the latest one.  Spark's ``_SUCCESS`` marker commits a run.
+# A target folder holds the landed rows, one folder per delivery that brought
+# new ones (``landed=<number>-<first run>-<token>``), and one folder per applied
+# run (``run=<id>-<deliveries seen>-<token>``), written once and partitioned by
+# ``is_active``: ``is_active=true`` is the whole active set after the run,
+# ``is_active=false`` the versions the run closed.  An applied run counts until
+# a later delivery brings rows for it or for a run before it; then it is applied
+# again.  The history is the closed rows of every run that counts plus the
+# active rows of the latest one.  Spark's ``_SUCCESS`` marker commits a folder.
+
+
+def _folders(spark: SparkSession, target: str, kind: str) -> list[tuple[int, int, str]]:
+    """The two numbers in the name of each committed folder of a kind, and its path, in order."""
+    found = []
+    for name in tables.list_dir(spark, target):
+        path = f"{target}/{name}"
+        if name.startswith(f"{kind}=") and "_SUCCESS" in tables.list_dir(spark, path):
+            one, two, _ = name[len(kind) + 1:].split("-")
+            found.append((int(one), int(two), path))
+    return found
 
 
 def _committed_runs(spark: SparkSession, target: str) -> dict[int, str]:
-    runs: dict[int, str] = {}
-    for name in tables.list_dir(spark, target):
-        if not name.startswith("run="):
-            continue
-        path = f"{target}/{name}"
-        if "_SUCCESS" not in tables.list_dir(spark, path):
-            continue
-        rid = int(name[len("run="):].split("-")[0])
-        runs.setdefault(rid, path)
-    return runs
+    landed = _folders(spark, target, "landed")
+    return {
+        run: path for run, seen, path in _folders(spark, target, "run")
+        if not any(number > seen and first <= run for number, first, _ in landed)
+    }
+
+
+def landed_rows(spark: SparkSession, target: str) -> DataFrame | None:
+    """All rows ever delivered to the history under ``target``; None before the first."""
+    paths = [path for *_, path in _folders(spark, target, "landed")]
+    return spark.read.option("mergeSchema", True).parquet(*paths) if paths else None
+
+
+def land_rows(spark: SparkSession, batches: DataFrame, target: str, run_col: str = "run_id") -> None:
+    """Keeps the delivered rows that are new; only runs delivered before are compared with what they brought."""
+    known = landed_rows(spark, target)
+    batches = batches.where(F.col(run_col).isNotNull())
+    if known is not None:
+        # One value per run.
+        before = {r[0] for r in known.select(run_col).distinct().collect()}
+        again = [r[0] for r in batches.select(run_col).distinct().collect() if r[0] in before]
+        if again:
+            old = F.col(run_col).isin(again)
+            known = known.where(old).select(*[c for c in batches.columns if c in known.columns])
+            if known.columns == batches.columns:
+                batches = batches.where(~old).unionByName(batches.where(old).subtract(known))
+    first = batches.agg(F.min(run_col)).first()[0]
+    if first is not None:
+        number = len(_folders(spark, target, "landed")) + 1
+        path = f"{target}/landed={number:010d}-{first:020d}-{uuid.uuid4().hex}"
+        batches.write.mode("errorifexists").parquet(path)
 
 
 def _read_part(spark: SparkSession, paths: list[str], schema: T.StructType, active: bool) -> DataFrame:
@@ -530,37 +577,34 @@ def load_history(
     time_col: str = "loaded_at",
     stop_after: int | None = None,
 ) -> DataFrame:
-    """Applies the runs of ``batches`` not yet in ``target``, one write per run.
-
-    Each run reads the active set the previous run committed, applies itself
-    (``apply_run``) and writes the new active set and the versions it closed
-    to its own new folder.  A restart resumes at the first run after the
-    latest committed one, so a stopped load never duplicates versions; runs
-    at or below it are skipped.  ``stop_after`` limits how many runs this call
-    applies.  Returns the history.
+    """Merges the runs of ``batches`` into the history under ``target``, one write per run.
+
+    The rows are kept first, then every run after the latest one that still
+    counts is applied in ascending order: it reads the active set of the run
+    before, applies itself (``apply_run``) and writes the new active set and
+    the versions it closed to its own new folder.  So late runs, runs that
+    come in parts, runs delivered again and restarts all give the history of
+    one full load.  ``stop_after`` limits how many runs this call applies.
+    Returns the history.
     """
     schema = history_schema(batches.schema, keys, payload, time_col)
+    land_rows(spark, batches, target, run_col)
+    landed = landed_rows(spark, target)
+    if landed is None:
+        return read_history(spark, target, schema)
+    seen = len(_folders(spark, target, "landed"))
     done = applied_runs(spark, target)
-    last = max(done) if done else None
-    pending = batches
-    if last is not None:
-        pending = pending.where(F.col(run_col) > F.lit(last))
+    pending = landed.where(F.col(run_col) > F.lit(max(done))) if done else landed
     # One row per run: the list of runs is small and drives one write each.
     runs = pending.groupBy(run_col).agg(F.min(time_col).alias("t")).orderBy(run_col).collect()
     active = read_active(spark, target, schema)
-    applied = 0
-    for r in runs:
-        if stop_after is not None and applied >= stop_after:
-            break
+    for r in runs[:stop_after]:
         rid, t = r[run_col], r["t"]
-        batch = batches.where(F.col(run_col) == F.lit(rid))
         out = apply_run(
-            active, batch, keys, payload, rid, t, delete_missing=delete_missing,
+            active, landed.where(F.col(run_col) == F.lit(rid)), keys, payload, rid, t, delete_missing=delete_missing,
             failed_columns=failed_columns, time_col=time_col,
         ).select(*schema.fieldNames())
-        path = f"{target}/run={rid:020d}-{uuid.uuid4().hex}"
+        path = f"{target}/run={rid:020d}-{seen:010d}-{uuid.uuid4().hex}"
         out.write.mode("errorifexists").partitionBy("is_active").parquet(path)
-        active = _read_part(spark, [f"{path}/is_active=true"], schema, True) \
-            if "is_active=true" in tables.list_dir(spark, path) else _read_part(spark, [], schema, True)
-        applied += 1
+        active = read_active(spark, target, schema)
     return read_history(spark, target, schema)

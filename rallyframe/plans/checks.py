@@ -262,7 +262,7 @@ def point_row_problem() -> F.Column:
     )
 
 
-REASON_ORDER = {"bad_number": 1, "bad_score": 2, "unusable_description": 3}
+
 
 
 def split_point_rows(batches: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -8,6 +8,8 @@ parameters.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,19 +88,25 @@ def new_match_records(links: DataFrame, match_pages: DataFrame, known: DataFrame
     """
     pending = links.select("match_url").join(known.select("match_url"), "match_url", "left_anti").distinct()
     fields = url_fields(pending)
-    pages = page_fields(latest_fetch(match_pages), suffix).select(
+    needed = match_pages.join(fields.select(F.col("match_url").alias("page_url")), "page_url", "left_semi")
+    pages = page_fields(latest_fetch(needed), suffix).select(
         F.col("page_url").alias("match_url"), "match_title", "match_result"
     )
     return fields.join(pages, "match_url", "left")
 
 
-def match_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """New match records from the index and fetched match pages, for URLs not yet landed."""
-    return new_match_records(
-        read_match_links(spark, base_dir),
-        tables.read_table(spark, base_dir, "match_pages"),
-        tables.match_batches(spark, base_dir),
-    )
+def match_ingest(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """New match records from the index and fetched pages, merged into the match history; returns the records.
+
+    The history under ``target`` first takes the landed runs it lacks; URLs it
+    knows are skipped, and a failed page still gives a row.
+    """
+    landed, pages = tables.match_batches(spark, base_dir), tables.read_table(spark, base_dir, "match_pages")
+
+    def records(known: DataFrame) -> DataFrame:
+        return new_match_records(read_match_links(spark, base_dir), pages, known)
+
+    return merge_new(spark, landed, pages, records, target, "match_ingest", tables.MATCH_KEY, tables.MATCH_PAYLOAD)
 
 
 def extract_point_rows(pages: DataFrame) -> DataFrame:
@@ -135,17 +143,18 @@ def page_point_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def new_point_rows(match_pages: DataFrame, known_points: DataFrame) -> DataFrame:
     """Point rows of the latest fetch of pages whose URL has no landed points."""
-    pages = latest_fetch(match_pages).join(
+    unknown = match_pages.join(
         known_points.select(F.col("match_url").alias("page_url")).distinct(), "page_url", "left_anti"
-    ).select(F.col("page_url").alias("match_url"), "html")
+    )
+    pages = latest_fetch(unknown).select(F.col("page_url").alias("match_url"), "html")
     return extract_point_rows(pages)
 
 
-def point_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Point-log rows of fetched match pages whose URL has no landed points yet."""
-    return new_point_rows(
-        tables.read_table(spark, base_dir, "match_pages"), tables.point_batches(spark, base_dir)
-    )
+def point_ingest(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Point rows of fetched pages whose URL has no points yet, merged into the point history; returns the rows."""
+    landed, pages = tables.point_batches(spark, base_dir), tables.read_table(spark, base_dir, "match_pages")
+    return merge_new(spark, landed, pages, lambda known: new_point_rows(pages, known), target, "point_ingest",
+                     tables.POINT_KEY, tables.POINT_PAYLOAD)
 
 
 def player_urls(listing: DataFrame, base_url: str = PLAYER_BASE) -> DataFrame:
@@ -173,12 +182,18 @@ def profile_records(urls: DataFrame, player_pages: DataFrame) -> DataFrame:
     )
 
 
-def player_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Player URLs from the published list, with each fetched profile's 29 raw variables."""
-    return profile_records(
-        player_urls(tables.read_table(spark, base_dir, "listing_pages")),
-        tables.read_table(spark, base_dir, "player_pages"),
-    )
+def player_ingest(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """The profile of every listed player, merged into the player history; returns the profiles as fetched.
+
+    A failed page gives a row here but is not merged over a known player.
+    """
+    landed, pages = tables.player_batches(spark, base_dir), tables.read_table(spark, base_dir, "player_pages")
+
+    def records(_: DataFrame) -> DataFrame:
+        return profile_records(player_urls(tables.read_table(spark, base_dir, "listing_pages")), pages)
+
+    return merge_new(spark, landed, pages, records, target, "player_ingest", tables.PLAYER_KEY, tables.PLAYER_PAYLOAD,
+                     failed_columns=tables.PLAYER_PROFILE_VARS)
 
 
 def pending_links(links: DataFrame, known_points: DataFrame, limit: int | None = None) -> DataFrame:
@@ -202,52 +217,38 @@ def pending_point_pages(spark: SparkSession, base_dir: str, limit: int | None =
 # merging extracted records into the histories
 
 
+def next_run(*landed: DataFrame | None) -> int:
+    """The run id after all runs landed in any of the tables."""
+    return 1 + max([0, *(t.agg(F.max("run_id")).first()[0] or 0 for t in landed if t is not None)])
+
+
 def land_and_merge(
     spark: SparkSession, records: DataFrame, history_target: str, keys, payload, run_id: int, as_of,
     failed_columns=None,
 ) -> DataFrame:
-    """Merges one run of extracted records into the history under ``history_target``.
-
-    The run is skipped if ``run_id`` is not after the latest run already
-    written there, so re-running an ingest never duplicates versions.
-    """
+    """Merges extracted records as one run into the history under ``history_target``."""
     batch = records.select(
-        F.lit(run_id).cast("long").alias("run_id"),
-        F.lit(as_of).cast("timestamp").alias("loaded_at"),
         *keys, *payload,
+        F.lit(run_id).cast("long").alias("run_id"),
+        F.lit(as_of).cast("timestamp_ntz").alias("loaded_at"),
     )
-    return hist.load_history(
-        spark, batch, history_target, keys, payload, failed_columns=failed_columns,
-    )
-
-
-def ingest_matches(spark: SparkSession, base_dir: str, history_target: str, run_id: int, as_of) -> DataFrame:
-    """Match ingest merged into a match history; known URLs (landed or in the history) are skipped."""
-    schema = hist.history_schema(tables.match_batches(spark, base_dir).schema, tables.MATCH_KEY, tables.MATCH_PAYLOAD)
-    known = hist.active_rows(hist.read_history(spark, history_target, schema)).select("match_url").unionByName(
-        tables.match_batches(spark, base_dir).select("match_url")
-    )
-    records = new_match_records(
-        read_match_links(spark, base_dir), tables.read_table(spark, base_dir, "match_pages"), known
-    )
-    return land_and_merge(spark, records, history_target, tables.MATCH_KEY, tables.MATCH_PAYLOAD, run_id, as_of)
-
-
-def ingest_players(spark: SparkSession, base_dir: str, history_target: str, run_id: int, as_of) -> DataFrame:
-    """Player ingest merged into a player history; a failed page is not merged over a known player."""
-    records = player_ingest(spark, base_dir)
-    return land_and_merge(
-        spark, records, history_target, tables.PLAYER_KEY, tables.PLAYER_PAYLOAD, run_id, as_of,
-        failed_columns=tables.PLAYER_PROFILE_VARS,
-    )
+    return hist.load_history(spark, batch, history_target, keys, payload, failed_columns=failed_columns)
 
 
-def ingest_points(spark: SparkSession, base_dir: str, history_target: str, run_id: int, as_of) -> DataFrame:
-    """Point ingest merged into a point history; pages without a point log are skipped."""
-    schema = hist.history_schema(tables.point_batches(spark, base_dir).schema, tables.POINT_KEY, tables.POINT_PAYLOAD)
-    known = hist.read_history(spark, history_target, schema).select("match_url").unionByName(
-        tables.point_batches(spark, base_dir).select("match_url")
-    )
-    records = new_point_rows(tables.read_table(spark, base_dir, "match_pages"), known)
-    return land_and_merge(spark, records, history_target, tables.POINT_KEY, tables.POINT_PAYLOAD, run_id, as_of)
-
+def merge_new(
+    spark: SparkSession, landed: DataFrame, pages: DataFrame, records: Callable[[DataFrame], DataFrame],
+    target: str | None, label: str, keys, payload, failed_columns=None,
+) -> DataFrame:
+    """Brings a history up to date, merges ``records(known rows)`` as the next run and returns them as landed."""
+    target = target or tables.new_work_path(spark, label)
+    known = hist.load_history(
+        spark, landed.select(*keys, *payload, "run_id", "loaded_at"), target, keys, payload,
+        failed_columns=failed_columns,
+    )
+    run = next_run(hist.landed_rows(spark, target))
+    latest = pages.agg(F.max("fetched_at")).first()[0]
+    land_and_merge(spark, records(known), target, keys, payload, run, latest, failed_columns)
+    rows = hist.landed_rows(spark, target)
+    if rows is None:
+        return known.select(*keys, *payload)
+    return rows.where(F.col("run_id") == run).select(*keys, *payload)

@@ -21,33 +21,6 @@ from rallyframe.functions import text as tx
 from rallyframe.plans import staging
 from rallyframe.sources import tables
 
-MATCH_COLUMNS = [
-    "match_url",
-    "match_gender",
-    "match_tournament",
-    "match_date",
-    "match_year",
-    "match_round",
-    "match_player_one",
-    "match_player_two",
-    "match_title",
-    "match_result",
-    "match_winner",
-    "match_loser",
-    "match_score",
-]
-
-SET_COLUMNS = [
-    "match_url",
-    "set_number_in_match",
-    "set_score",
-    "set_tiebreaker_score",
-    "set_winner",
-    "set_winner_score",
-    "set_loser",
-    "set_loser_score",
-]
-
 # A set token: the match winner's games, '-', the loser's games, and for a
 # tiebreak the loser's tiebreak points in parentheses.
 SET_TOKEN = r"^([0-9]+)-([0-9]+)(\(([0-9]+)\))?$"

@@ -185,17 +185,6 @@ def stage_player_facts(history: DataFrame) -> DataFrame:
     return history.select(*_player_key(), *[c.alias(n) for n, c in player_fact_columns().items()])
 
 
-STAGED_PLAYER_ORDER = [
-    "player_url", "player_gender", "photograph_credit", "current_doubles_rank", "tour_id",
-    "tour_id_type", "photograph_link", "full_name", "twitter_handle", "photograph",
-    "first_peak_singles_rank_on", "chart_agg", "is_player_active", "full_name_parameter",
-    "live_rank", "short_list", "career_js", "peak_doubles_rank", "first_peak_doubles_rank_on",
-    "handedness", "current_singles_rank", "country_abbreviation", "backhand_type",
-    "last_peak_singles_rank_on", "team_cup_id", "team_cup_id_type", "last_name",
-    "date_of_birth", "height_in_centimeters", "peak_singles_rank", "itf_id", "wikipedia_id",
-]
-
-
 def stage_players(history: DataFrame) -> DataFrame:
     """All 32 cleaned profile columns per player version, plus the two audit columns."""
     cols = {"player_url": F.col("player_url"), "player_gender": F.col("player_gender")}
@@ -203,7 +192,7 @@ def stage_players(history: DataFrame) -> DataFrame:
     cols.update(player_text_columns())
     cols.update(player_fact_columns())
     return history.select(
-        *[cols[n].alias(n) for n in STAGED_PLAYER_ORDER], *_audit_stage()
+        *[c.alias(n) for n, c in cols.items()], *_audit_stage()
     )
 
 

@@ -7,7 +7,6 @@ pushdown).  Paths always come from the caller.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,8 +41,6 @@ PLAYER_PROFILE_VARS = [
 PLAYER_KEY = ["player_url"]
 PLAYER_PAYLOAD = ["player_gender"] + PLAYER_PROFILE_VARS
 
-BATCH_AUDIT = ["run_id", "loaded_at"]
-
 
 def table_path(base_dir: str, name: str) -> str:
     """Location of table ``name`` under ``base_dir`` (one Parquet dataset per table)."""
@@ -67,15 +64,6 @@ def player_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "player_batches")
 
 
-def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:
-    """Scans a table of an existing database through Spark's JDBC source.
-
-    For histories kept in a relational database; the driver jar must be on the
-    cluster's classpath.  Filters and projections are pushed to the database.
-    """
-    return spark.read.jdbc(url, table, properties=properties or {})
-
-
 def load_seed(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Reads a headed CSV seed whose quoted fields may contain commas and quotes.
 
@@ -141,42 +129,19 @@ def new_work_path(spark: SparkSession, label: str) -> str:
     return f"{shared_work_dir(spark)}/rallyframe/{label}-{uuid.uuid4().hex}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_fs_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, through Hadoop's file system so any scheme works."""
-    if is_local_path(path):
-        return os.path.exists(local_fs_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def _locate(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and the path in its terms."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
 
 
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty if it does not exist)."""
-    if is_local_path(path):
-        p = local_fs_path(path)
-        return sorted(os.listdir(p)) if os.path.isdir(p) else []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
+    system, where = _locate(spark, path)
+    return sorted(s.getPath().getName() for s in system.listStatus(where)) if system.exists(where) else []
 
 
 def is_dir(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a folder, through Hadoop's file system so any scheme works."""
-    if is_local_path(path):
-        return os.path.isdir(local_fs_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+    """Whether ``path`` is a folder."""
+    system, where = _locate(spark, path)
+    return system.exists(where) and system.getFileStatus(where).isDirectory()

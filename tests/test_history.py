@@ -178,3 +178,39 @@ def test_replay_and_latest_payload_equal_run_by_run(spark, seed):
     assert rows_of(replay.select(*folded.columns)) == rows_of(folded)
     latest = hist.latest_payload(b, ["k"], ["g", "v", "w"], **opts)
     assert rows_of(latest) == rows_of(folded.where("is_active").select("k", "g", "v", "w"))
+
+
+def _merged(spark, parts, target):
+    for part in parts:
+        got = hist.load_history(spark, part, target, tables.MATCH_KEY, tables.MATCH_PAYLOAD)
+    return rows_of(got)
+
+
+@pytest.mark.parametrize("case", ["late run", "run in parts", "delivered twice"])
+def test_deliveries_in_any_order_give_the_history_of_one_load(spark, work_dir, case):
+    b = tables.match_batches(spark, table_dir("sf0.01"))
+    runs = [r[0] for r in b.select("run_id").distinct().orderBy("run_id").collect()]
+    half = F.crc32(F.col("match_url").cast("binary")) % 2 == 0
+    parts = {
+        "late run": [b.where(F.col("run_id") != runs[1]), b.where(F.col("run_id") == runs[1])],
+        "run in parts": [b.where((F.col("run_id") < runs[-1]) | half), b.where((F.col("run_id") == runs[-1]) & ~half)],
+        "delivered twice": [b, b.where(F.col("run_id") == runs[0]), b],
+    }[case]
+    assert _merged(spark, parts, f"{work_dir}/h") == rows_of(staging.match_history(b))
+
+
+def test_latest_row_of_a_run_counts(spark):
+    rows = [("1", 1, T[0], "a"), ("1", 1, T[1], "b"), ("1", 1, T[1], "b")]
+    b = spark.createDataFrame(rows, "k string, run_id long, loaded_at timestamp, v string")
+    assert [(r["v"], r["start_at"]) for r in hist.replay_history(b, ["k"], ["v"]).collect()] == [("b", T[1])]
+
+
+def test_point_history_with_deletes_keeps_only_the_last_run_active(spark, work_dir):
+    d = table_dir("sf0.001")
+    b = tables.point_batches(spark, d)
+    got = loads.point_history_with_deletes(spark, d, target=f"{work_dir}/p")
+    last = b.where(F.col("run_id") == b.agg(F.max("run_id")).first()[0])
+    assert rows_of(got.where("is_active").select(*tables.POINT_KEY)) == rows_of(last.select(*tables.POINT_KEY).distinct())
+    assert rows_of(got) == rows_of(
+        hist.replay_history(b, tables.POINT_KEY, tables.POINT_PAYLOAD, delete_missing=True).select(*got.columns)
+    )

@@ -6,7 +6,7 @@ import datetime as dt
 import math
 
 from rallyframe.operators import history as hist
-from rallyframe.plans import ingest, staging
+from rallyframe.plans import ingest, loads
 from rallyframe.sources import tables
 from tests.conftest import rows_of, table_dir
 
@@ -35,30 +35,40 @@ def test_empty_landing_keeps_schema_and_merges_to_nothing(spark, work_dir):
     assert hist.merge_run(h, empty, ["k"], ["v"], 1, dt.datetime(2025, 1, 1)).count() == 0
 
 
-def test_player_ingest_merges_once(spark, work_dir):
-    d = table_dir("sf0.01")
-    target = f"{work_dir}/players"
-    t = dt.datetime(2026, 12, 1)
-    first = ingest.ingest_players(spark, d, target, 100, t)
-    expected = rows_of(first)
-    assert first.where("is_active").count() == ingest.player_ingest(spark, d).count()
-    # the same run again is skipped; nothing is duplicated
-    again = ingest.ingest_players(spark, d, target, 100, t)
-    assert rows_of(again) == expected
-    # a later run over the same pages finds nothing changed
-    later = ingest.ingest_players(spark, d, target, 101, t + dt.timedelta(days=1))
-    assert rows_of(later) == expected
-
-
-def test_match_and_point_ingest_skip_known_urls(spark, work_dir):
-    d = table_dir("sf0.01")
-    t = dt.datetime(2026, 12, 1)
-    m = ingest.ingest_matches(spark, d, f"{work_dir}/m", 100, t)
-    landed = {r[0] for r in tables.match_batches(spark, d).select("match_url").distinct().collect()}
-    assert not ({r[0] for r in m.select("match_url").collect()} & landed)
-    p = ingest.ingest_points(spark, d, f"{work_dir}/p", 100, t)
-    assert p.count() == ingest.point_ingest(spark, d).count()
-    # a second run: every URL is now known, so nothing new lands
-    p2 = ingest.ingest_points(spark, d, f"{work_dir}/p", 101, t + dt.timedelta(days=1))
-    assert rows_of(p2) == rows_of(p)
-    assert staging.stage_points(p).where("point_number_in_match IS NULL").count() == 0
+def _history(spark, landed, target, keys, payload):
+    return hist.read_history(spark, target, hist.history_schema(landed.schema, keys, payload))
+
+
+def test_player_ingest_never_blanks_a_known_player(spark, work_dir):
+    d, target = table_dir("sf0.01"), f"{work_dir}/players"
+    before = {r["player_url"]: r["fullname"] for r in loads.player_history_load(spark, d, target=target).where("is_active").collect()}
+    got = ingest.player_ingest(spark, d, target=target)
+    assert got.columns == tables.PLAYER_KEY + tables.PLAYER_PAYLOAD
+    failed = {r["player_url"] for r in got.where("nameparam IS NULL AND fullname IS NULL").collect()}
+    landed = tables.player_batches(spark, d)
+    after = {r["player_url"]: r["fullname"] for r in _history(spark, landed, target, tables.PLAYER_KEY, tables.PLAYER_PAYLOAD).where("is_active").collect()}
+    assert {r["player_url"] for r in got.collect()} <= set(after)
+    assert all(after[u] == before[u] for u in failed & set(before))
+
+
+def test_match_ingest_merges_new_urls_once(spark, work_dir):
+    d, target = table_dir("sf0.01"), f"{work_dir}/m"
+    landed = tables.match_batches(spark, d)
+    known = {r[0] for r in loads.match_history_load(spark, d, target=target).select("match_url").collect()}
+    new = {r["match_url"] for r in ingest.match_ingest(spark, d, target=target).collect()}
+    links = {r["match_url"] for r in ingest.url_fields(ingest.read_match_links(spark, d)).collect()}
+    assert new == links - known  # failed and missing pages too
+    merged = _history(spark, landed, target, tables.MATCH_KEY, tables.MATCH_PAYLOAD)
+    assert {r[0] for r in merged.where("is_active").select("match_url").collect()} == known | new
+    assert ingest.match_ingest(spark, d, target=target).count() == 0
+
+
+def test_point_ingest_merges_pages_without_points(spark, work_dir):
+    d, target = table_dir("sf0.01"), f"{work_dir}/p"
+    got = ingest.point_ingest(spark, d, target=target)
+    landed = tables.point_batches(spark, d)
+    known = {r[0] for r in landed.select("match_url").distinct().collect()}
+    urls = {r[0] for r in got.select("match_url").distinct().collect()}
+    assert urls and not urls & known
+    merged = _history(spark, landed, target, tables.POINT_KEY, tables.POINT_PAYLOAD)
+    assert merged.where("is_active").join(got.select(*tables.POINT_KEY), tables.POINT_KEY).count() == got.count()
