@@ -136,16 +136,16 @@ def collapse_run_rows(
     Returns the key columns, ``group_extra`` and ``_row``, a struct of
     ``fields``.  One aggregate with map-side partial aggregation, so copies
     of a row are combined before the shuffle however many there are.  With
-    ``conflicts="skip"`` a group whose rows differ is left out instead of
+    ``conflicts="keep"`` a group whose rows differ gives one of them instead of
     failing the job (for reports that count such groups, see
-    ``conflicting_runs``).
+    ``conflicting_runs``); equal input always gives the same one.
     """
-    if conflicts not in ("fail", "skip"):
-        raise ValueError(f"conflicts must be 'fail' or 'skip', not {conflicts!r}")
+    if conflicts not in ("fail", "keep"):
+        raise ValueError(f"conflicts must be 'fail' or 'keep', not {conflicts!r}")
     group = list(keys) + list(group_extra)
     agg = _latest_row(rows, group, fields, time_col)
-    if conflicts == "skip":
-        return agg.where("NOT _mixed").drop("_mixed")
+    if conflicts == "keep":
+        return agg.drop("_mixed")
     where = f"to_json(struct({', '.join(_q(k) for k in group)}))"
     return agg.selectExpr(
         *_cols(group),
@@ -451,7 +451,7 @@ def latest_payload(
     Without deletes the active version of a key carries the payload of its
     latest run (failed pages aside), so this is one partial-aggregated
     ``max_by`` per key rather than a replay.  Conflicting rows within a run
-    still fail, as they fail the load, unless ``conflicts="skip"``.
+    still fail, as they fail the load, unless ``conflicts="keep"``.
     """
     keys = list(keys)
     payload = list(payload)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rallyframe.functions.calendar import date_spine
+from rallyframe.functions.calendar import calendar
 from rallyframe.functions.text import repair_hyphens
 from rallyframe.operators import history as hist
 from rallyframe.operators import quality as q
@@ -195,48 +197,41 @@ def landed_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, base_dir: str, spine_end=None) -> DataFrame:
     """Every declared check of the landed and staged tables and the models, with its failure count.
 
-    Row-level rules of a model (not NULL, accepted values, and for points the
-    agreement of the two winner inferences) are counted in one aggregate per
-    model; each uniqueness rule is one grouping.  Landed runs that hold two
-    different rows for one key are counted as failures of their table and
-    left out of the staged tables and models, so one bad run is reported
-    instead of stopping the report.
+    All rules of a model are counted in one pass over it.  Landed runs that
+    hold two different rows for one key are counted as failures of their table
+    and one of the rows is checked further, so a bad run is reported instead of
+    stopping the report.  The staged points, the largest table, are written
+    once to the shared work folder; their checks and the point model read them
+    there.
     """
-    skip = "skip"
-    m = mt.matches(spark, base_dir, skip)
-    point_checks = DECLARED["match_points"]
-    point_checks = q.ModelChecks(
-        point_checks.model, point_checks.not_null, point_checks.unique,
-        point_checks.unique_combination, point_checks.accepted_values,
-        {"winners_agree": winners_differ()},
-    )
-    parts = [
-        q.failure_counts(m, DECLARED["matches"]),
-        q.failure_counts(mt.sets_model(m), DECLARED["match_sets"]),
-        q.failure_counts(pt.enriched_points(spark, base_dir, skip), point_checks),
-        q.failure_counts(
-            staging.stage_matches(staging.match_history(tables.match_batches(spark, base_dir), conflicts=skip)),
-            DECLARED["stage_matches"],
-        ),
-        q.failure_counts(
-            staging.stage_points(staging.point_history(tables.point_batches(spark, base_dir), conflicts=skip)),
-            DECLARED["stage_points"],
+    keep = "keep"
+    m = mt.matches(spark, base_dir, keep)
+    fixes = staging.read_description_fixes(spark, base_dir)
+    path = tables.new_work_path(spark, "staged_points")
+    staging.stage_points(staging.point_history(tables.point_batches(spark, base_dir), keep)).write.parquet(path)
+    staged = spark.read.parquet(path)
+    model = pt.points_model(staged.where("is_record_active").drop("is_record_active", "loaded_at"), m, fixes)
+    checked = {
+        "matches": m,
+        "match_sets": mt.sets_model(m),
+        "match_points": model,
+        "stage_matches": staging.stage_matches(
+            staging.match_history(tables.match_batches(spark, base_dir), conflicts=keep)
         ),
-        q.failure_counts(
-            staging.stage_players(staging.player_history(tables.player_batches(spark, base_dir), conflicts=skip)),
-            DECLARED["stage_players"],
-        ),
-        q.failure_counts(staging.read_rounds(spark, base_dir), DECLARED["stage_rounds"]),
-        q.failure_counts(staging.read_levels(spark, base_dir), DECLARED["stage_levels"]),
-        q.failure_counts(staging.read_date_fixes(spark, base_dir), DECLARED["stage_date_fixes"]),
-        q.failure_counts(staging.read_description_fixes(spark, base_dir), DECLARED["stage_description_fixes"]),
-    ]
-    parts.append(landed_conflicts(spark, base_dir))
-    if spine_end is not None:
-        parts.append(q.failure_counts(date_spine(spark, "1900-01-01", spine_end), DECLARED["date_spine"]))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
+        "stage_points": staged,
+        "stage_players": staging.stage_players(staging.player_history(tables.player_batches(spark, base_dir), keep)),
+        "stage_rounds": staging.read_rounds(spark, base_dir),
+        "stage_levels": staging.read_levels(spark, base_dir),
+        "stage_date_fixes": staging.read_date_fixes(spark, base_dir),
+        "stage_description_fixes": fixes,
+        "date_spine": calendar(spark, spine_end),
+    }
+    out = landed_conflicts(spark, base_dir)
+    for name, df in checked.items():
+        rules = DECLARED[name]
+        if name == "match_points":
+            rules = replace(rules, row_rules={"winners_agree": winners_differ()})
+        out = out.unionByName(q.failure_counts(df, rules))
     return out
 
 
@@ -263,19 +258,10 @@ def point_row_problem() -> F.Column:
 
 
 
-
-
-def split_point_rows(batches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(good, bad) landed point rows; bad rows carry ``reason``."""
-    marked = batches.withColumn("reason", point_row_problem())
-    return marked.where(F.col("reason").isNull()).drop("reason"), marked.where(F.col("reason").isNotNull())
-
-
-def quarantined_points(batches: DataFrame) -> DataFrame:
-    """One row per distinct landed (run, match URL, point number) failing a rule, first reason."""
-    _, bad = split_point_rows(batches)
+def quarantined_points(marked: DataFrame) -> DataFrame:
+    """One row per distinct landed (run, match URL, point number) with a ``reason``, the first one."""
     rank = F.when(F.col("reason") == "bad_number", 1).when(F.col("reason") == "bad_score", 2).otherwise(3)
-    return bad.groupBy("run_id", "match_url", "point_number").agg(
+    return marked.where(F.col("reason").isNotNull()).groupBy("run_id", "match_url", "point_number").agg(
         F.min_by("reason", rank).alias("reason")
     ).select(F.col("run_id").cast("long"), "match_url", "point_number", "reason")
 
@@ -283,13 +269,12 @@ def quarantined_points(batches: DataFrame) -> DataFrame:
 def quarantine_bad_points(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Writes landed point rows that cannot feed the models apart, with the reason.
 
-    The bad rows go to ``<target>/quarantine`` and the good rows to
-    ``<target>/accepted`` (for the point load to continue with); returns the
-    quarantined rows as written.
+    One pass writes all rows under ``target``: the good ones to the folder
+    ``accepted=true`` (for the point load to continue with), the bad ones to
+    ``accepted=false``.  Returns the quarantined points.
     """
-    batches = tables.point_batches(spark, base_dir)
+    marked = tables.point_batches(spark, base_dir).withColumn("reason", point_row_problem())
+    marked = marked.withColumn("accepted", F.col("reason").isNull())
     target = target or tables.new_work_path(spark, "point_quarantine")
-    good, _ = split_point_rows(batches)
-    quarantined_points(batches).write.mode("errorifexists").parquet(f"{target}/quarantine")
-    good.write.mode("errorifexists").parquet(f"{target}/accepted")
-    return spark.read.parquet(f"{target}/quarantine")
+    marked.write.partitionBy("accepted").parquet(target)
+    return quarantined_points(spark.read.schema(marked.schema).parquet(target).where("NOT accepted"))

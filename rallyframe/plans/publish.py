@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rallyframe.functions.calendar import date_spine
+from rallyframe.functions.calendar import calendar
 from rallyframe.plans import matches as mt
 from rallyframe.plans import points as pt
 from rallyframe.plans import staging
@@ -14,7 +14,7 @@ from rallyframe.sources import tables
 def build_models(spark: SparkSession, base_dir: str, spine_end=None) -> dict[str, DataFrame]:
     """All eleven staged tables and models, keyed by view name (lazy DataFrames)."""
     m = mt.matches(spark, base_dir)
-    models = {
+    return {
         "stg_matches": staging.staged_matches(spark, base_dir),
         "stg_match_points": staging.staged_points(spark, base_dir),
         "stg_players": staging.staged_players(spark, base_dir),
@@ -25,10 +25,8 @@ def build_models(spark: SparkSession, base_dir: str, spine_end=None) -> dict[str
         "matches": m,
         "match_sets": mt.sets_model(m),
         "match_points": pt.match_points(spark, base_dir),
+        "date_spine": calendar(spark, spine_end),
     }
-    if spine_end is not None:
-        models["date_spine"] = date_spine(spark, "1900-01-01", spine_end)
-    return models
 
 
 def model_refresh(spark: SparkSession, base_dir: str, spine_end=None) -> DataFrame:

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rallyframe.functions.calendar import date_spine_between
+from rallyframe.plans import ingest
 from rallyframe.plans import matches as mt
 from rallyframe.plans import points as pt
 from rallyframe.plans import staging
-from rallyframe.sources import tables
+from rallyframe.sources import pages, tables
 
 
 def _count() -> F.Column:
@@ -137,11 +138,14 @@ def tiebreak_record(spark: SparkSession, base_dir: str) -> DataFrame:
     return sides.groupBy("player").agg(_count().alias("played"), F.sum("w").cast("long").alias("won"))
 
 
-def break_point_record(points: DataFrame) -> DataFrame:
+def is_break_point() -> F.Column:
+    """True outside tiebreaks where the receiver needs one more point for the game."""
     srv, rcv = F.col("point_score_server"), F.col("point_score_receiver")
-    is_break = ((rcv == "40") & srv.isin("0", "15", "30")) | (rcv == "AD")
-    in_tiebreak = F.col("game_score_in_set") == "6-6"
-    p = points.where(is_break & ~in_tiebreak & F.col("point_receiver").isNotNull())
+    return (((rcv == "40") & srv.isin("0", "15", "30")) | (rcv == "AD")) & (F.col("game_score_in_set") != "6-6")
+
+
+def break_point_record(points: DataFrame) -> DataFrame:
+    p = points.where(is_break_point() & F.col("point_receiver").isNotNull())
     return p.groupBy(F.col("point_receiver").alias("player")).agg(
         _count().alias("chances"),
         F.count_if(F.col("point_winner") == F.col("point_receiver")).alias("converted"),
@@ -306,3 +310,95 @@ def tiebreak_points(points: DataFrame) -> DataFrame:
 def tiebreak_point_record(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per player: points played and won inside tiebreak games."""
     return tiebreak_points(pt.enriched_points(spark, base_dir))
+
+
+def box_scores(points: DataFrame) -> DataFrame:
+    """Serve figures, break points, winners, errors and points won, per match and listed player.
+
+    Each point counts for both players in one pass; the points are partitioned by match already.
+    """
+    listed = F.array_distinct(F.array("match_player_one", "match_player_two"))
+    p = points.where("_match_found").select("*", F.explode(listed).alias("player")).where("player IS NOT NULL")
+    player, result = F.col("player"), F.col("point_result")
+    served = (player == F.col("point_server")) & F.col("_usable").isNotNull()
+    second = F.col("_usable").ilike("%2nd serve%")
+    won = player == F.col("point_winner")
+    chance = is_break_point() & (player == F.col("point_receiver"))
+    counted = {
+        "serve_points": served,
+        "first_in": served & ~second,
+        "first_won": served & ~second & won,
+        "second_won": served & second & won,
+        "aces": served & (result == "ace"),
+        "double_faults": served & (result == "double fault"),
+        "winners": won & (result == "winner"),
+        "unforced_errors": (player == F.col("point_loser")) & (result == "unforced error"),
+        "break_chances": chance,
+        "breaks": chance & won,
+        "points_won": won,
+    }
+    return p.groupBy("match_url", "player").agg(*[F.count_if(rule).alias(name) for name, rule in counted.items()])
+
+
+def match_box_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The box score of both players of every charted match."""
+    return box_scores(pt.enriched_points(spark, base_dir))
+
+
+def hold_chances(points: DataFrame) -> DataFrame:
+    """From each point score: in how many service games it was reached, and how many of them the server won.
+
+    A game belongs to the server and the winner of its last point; tiebreaks and games without a known winner are
+    left out. A score reached several times in a game counts once.
+    """
+    p = points.where(
+        "set_number_in_match IS NOT NULL AND game_number_in_set IS NOT NULL AND NOT game_score_in_set <=> '6-6'"
+    )
+    # The scores of a game are few, so they travel as one small array.
+    games = p.groupBy("match_url", "set_number_in_match", "game_number_in_set").agg(
+        F.first("match_gender").alias("match_gender"),
+        F.max(F.struct("point_number_in_match", "point_server", "point_winner")).alias("last"),
+        F.collect_set(F.struct("point_server", "point_score_server", "point_score_receiver")).alias("scores"),
+    )
+    reached = games.where("last.point_winner IS NOT NULL").select("match_gender", "last", F.inline("scores"))
+    reached = reached.where(
+        "point_server = last.point_server AND point_score_server IS NOT NULL AND point_score_receiver IS NOT NULL"
+    )
+    return reached.groupBy("match_gender", "point_score_server", "point_score_receiver").agg(
+        _count().alias("games"),
+        F.count_if(F.col("last.point_winner") == F.col("last.point_server")).alias("held"),
+    ).withColumn("held_share", F.col("held") / F.col("games"))
+
+
+def hold_chance_by_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often the server went on to win the game from each point score, per gender."""
+    return hold_chances(pt.enriched_points(spark, base_dir))
+
+
+PROFILE_COLUMNS = ["handedness", "backhand_type", "country_abbreviation", "height_in_centimeters", "date_of_birth"]
+
+
+def player_profiles(matches: DataFrame, players: DataFrame, profile_site: str) -> DataFrame:
+    """Both players of every match with their staged profile and their age in years on the day of the match.
+
+    Players without a profile keep their URL and have NULLs. Someone born on 29 February turns a year older on
+    1 March in other years.
+    """
+    listed = F.array_distinct(F.array("match_player_one", "match_player_two"))
+    sides = matches.select("match_url", "match_date", "match_gender", F.explode(listed).alias("player"))
+    sides = sides.where("player IS NOT NULL").withColumn(
+        "player_url", pages.player_url(F.col("match_gender"), F.col("player"), profile_site)
+    )
+    found = sides.join(players.select("player_url", *PROFILE_COLUMNS), "player_url", "left")
+    born, day = F.col("date_of_birth"), F.col("match_date")
+    before_birthday = F.struct(F.month(day), F.dayofmonth(day)) < F.struct(F.month(born), F.dayofmonth(born))
+    age = F.when(day >= born, F.year(day) - F.year(born) - before_birthday.cast("int")).cast("int")
+    return found.select("match_url", "player", "player_url", *PROFILE_COLUMNS, age.alias("age_years"))
+
+
+def match_player_profiles(
+    spark: SparkSession, base_dir: str, profile_site: str = ingest.PLAYER_BASE
+) -> DataFrame:
+    """Both players of every match with their current profile and their age on the day."""
+    players = staging.staged_players(spark, base_dir).where("is_record_active")
+    return player_profiles(mt.matches(spark, base_dir), players, profile_site)

@@ -26,8 +26,8 @@ def _audit_stage() -> list:
 
 
 # ``conflicts`` chooses what two different rows of one key in one run do:
-# "fail" the job (as a load does) or "skip" that key's run (as the quality
-# report does, which counts them instead).
+# "fail" the job (as a load does) or "keep" one of them (as the quality report
+# does, which counts such runs and still checks the row).
 
 
 def match_history(batches: DataFrame, delete_missing: bool = False, conflicts: str = "fail") -> DataFrame:
@@ -38,8 +38,8 @@ def match_history(batches: DataFrame, delete_missing: bool = False, conflicts: s
 
 
 def point_history(batches: DataFrame, conflicts: str = "fail") -> DataFrame:
-    """Every version of every point-log row, keyed by match URL and point number text."""
-    return hist.replay_history(batches, tables.POINT_KEY, tables.POINT_PAYLOAD, conflicts=conflicts)
+    """Every version of every point-log row, keyed by match URL and point number text, partitioned by match."""
+    return hist.replay_history(batches.repartition("match_url"), tables.POINT_KEY, tables.POINT_PAYLOAD, conflicts=conflicts)
 
 
 def player_history(batches: DataFrame, conflicts: str = "fail") -> DataFrame:
@@ -58,9 +58,9 @@ def active_match_rows(batches: DataFrame, conflicts: str = "fail") -> DataFrame:
     return hist.latest_payload(batches, tables.MATCH_KEY, tables.MATCH_PAYLOAD, conflicts=conflicts)
 
 
-def active_point_rows(batches: DataFrame, conflicts: str = "fail") -> DataFrame:
-    """Keys and payload of the active point versions, without building the whole history."""
-    return hist.latest_payload(batches, tables.POINT_KEY, tables.POINT_PAYLOAD, conflicts=conflicts)
+def active_point_rows(batches: DataFrame) -> DataFrame:
+    """Keys and payload of the active point versions, without building the whole history, partitioned by match."""
+    return hist.latest_payload(batches.repartition("match_url"), tables.POINT_KEY, tables.POINT_PAYLOAD)
 
 
 # --------------------------------------------------------------------------

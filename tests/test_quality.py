@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 
 from pyspark.sql import functions as F
 
 from rallyframe.operators import history as hist
 from rallyframe.operators import quality as q
-from rallyframe.plans import checks
+from rallyframe.plans import checks, publish
 from rallyframe.plans import points as pt
 from tests.conftest import table_dir
 
@@ -63,7 +64,7 @@ def test_failure_counts_on_empty_frame(spark):
     assert {(r["check"], r["failures"]) for r in got} == {("not_null(k)", 0), ("unique(k)", 0)}
 
 
-def test_conflicting_runs_and_skipped_collapse(spark):
+def test_conflicting_runs_and_lenient_collapse(spark):
     t = dt.datetime(2025, 1, 1)
     rows = [
         ("1", 1, t, "a"), ("1", 1, t, "a"),      # copies: one row
@@ -74,19 +75,47 @@ def test_conflicting_runs_and_skipped_collapse(spark):
     df = spark.createDataFrame(rows, "k string, run_id long, loaded_at timestamp, v string")
     found = {(r["k"], r["run_id"]) for r in hist.conflicting_runs(df, ["k"], ["loaded_at", "v"]).collect()}
     assert found == {("2", 1), (None, 1)}
-    kept = hist.collapse_run_rows(df, ["k"], ["v"], ["run_id"], conflicts="skip")
-    assert {(r["k"], r["run_id"], r["_row"]["v"]) for r in kept.collect()} == {("1", 1, "a"), ("2", 2, "c")}
-
-
-def test_quality_report_counts_refused_runs_instead_of_failing(spark):
-    report = checks.quality_report(spark, table_dir("odd"))
+    kept = hist.collapse_run_rows(df, ["k"], ["v"], ["run_id"], conflicts="keep").collect()
+    # One row for each key and run, also where rows differ.
+    assert sorted((str(r["k"]), r["run_id"]) for r in kept) == [("1", 1), ("2", 1), ("2", 2), ("None", 1)]
+    assert {(r["k"], r["run_id"], r["_row"]["v"]) for r in kept} <= {tuple((r["k"], r["run_id"], r["v"])) for r in df.collect()}
+
+
+def test_quality_report_counts_refused_runs_instead_of_failing(spark, work_dir):
+    folder = f"{work_dir}/tables"
+    shutil.copytree(table_dir("odd"), folder, ignore=shutil.ignore_patterns("player_batches*"))
+    landed = spark.read.parquet(f"{table_dir('odd')}/player_batches.parquet")
+    # Made up for the test: one player lands a second time in the same run, at the same time, with another rank.
+    last = landed.orderBy(F.desc("loaded_at"), "player_url").limit(1)
+    twice = last.withColumn("currentrank", F.lit("999999"))
+    landed.unionByName(twice).write.parquet(f"{folder}/player_batches.parquet")
+    report = checks.quality_report(spark, folder)
     rows = {(r["model"], r["check"]): r["failures"] for r in report.collect()}
-    # The odd tables land one player twice in one run with different values.
     assert rows[("player_batches", "one_row_per_key_in_run")] == 1
     assert rows[("match_batches", "one_row_per_key_in_run")] == 0
     assert rows[("point_batches", "one_row_per_key_in_run")] == 0
     assert all(v >= 0 for v in rows.values())
-    assert len(rows) == report.count()
+    declared = {
+        (c.model, name)
+        for c in checks.DECLARED.values()
+        for name in [
+            *[f"not_null({x})" for x in c.not_null], *[f"unique({x})" for x in c.unique],
+            *[f"unique_combination({', '.join(x)})" for x in c.unique_combination],
+            *[f"accepted_values({x})" for x in c.accepted_values],
+        ]
+    }
+    landed = {(t, "one_row_per_key_in_run") for t in checks.LANDED}
+    assert set(rows) == declared | landed | {("match_points", "winners_agree")}
+    assert rows[("date_spine", "unique(date_day)")] == rows[("date_spine", "not_null(date_day)")] == 0
+
+
+def test_model_refresh_publishes_every_model(spark):
+    publish.model_refresh(spark, table_dir("sf0.001"))
+    days = spark.sql("SELECT min(date_day) AS a, max(date_day) AS b, current_date() AS today, count(*) AS n FROM date_spine").first()
+    assert days["a"] == dt.date(1900, 1, 1)
+    assert days["b"] == days["today"] - dt.timedelta(days=1)
+    assert days["n"] == (days["today"] - days["a"]).days
+    assert spark.table("match_points").count() == pt.match_points(spark, table_dir("sf0.001")).count()
 
 
 def _hash_shuffles(df) -> int:
@@ -98,3 +127,15 @@ def test_point_uniqueness_rule_adds_no_shuffle(spark):
     counted = q.failure_counts(model, checks.DECLARED["match_points"])
     # The model is partitioned by match already; its uniqueness window reuses that.
     assert _hash_shuffles(counted) == _hash_shuffles(model)
+
+
+def test_point_rows_are_shuffled_once(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = pt.match_points(spark, table_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # The points, the matches (by run, then whole), the date fixes and the description fixes.
+    assert plan.count("Exchange hashpartitioning") == 5
+    assert plan.count("REPARTITION_BY_COL") == 1
