@@ -108,17 +108,22 @@ def empty_history(spark: SparkSession, batch_schema: T.StructType, keys, payload
     return spark.createDataFrame([], history_schema(batch_schema, keys, payload, time_col))
 
 
+def row_hash(fields: Sequence[str]) -> str:
+    """SQL for a hash of some columns; where the NULLs stand counts too, as ``xxhash64`` itself skips them."""
+    return f"xxhash64({', '.join([*_cols(fields), *(f'isnull({_q(c)})' for c in fields)])})"
+
+
 def _latest_row(rows: DataFrame, group: Sequence[str], fields: Sequence[str], time_col: str) -> DataFrame:
     """Per group the latest row (``_row``), and whether different rows share its time (``_mixed``).
 
     The largest hash and the largest complement of a hash at the latest time belong to one row exactly if all rows
     of that time are equal, so only one copy of a row is kept and shuffled.
     """
-    row = _struct(fields)
+    row, hashed = _struct(fields), row_hash(fields)
     time = _q(time_col) if time_col in fields else "0"
     found = rows.groupBy(*group).agg(
-        F.expr(f"max(struct({time} AS t, xxhash64({row}) AS h, {row} AS r))").alias("_top"),
-        F.expr(f"max(struct({time} AS t, ~xxhash64({row}) AS h))").alias("_low"),
+        F.expr(f"max(struct({time} AS t, {hashed} AS h, {row} AS r))").alias("_top"),
+        F.expr(f"max(struct({time} AS t, ~{hashed} AS h))").alias("_low"),
     )
     return found.selectExpr(*_cols(group), "_top.r AS _row", "_top.h <> ~_low.h AS _mixed")
 

@@ -81,6 +81,13 @@ def test_conflicting_runs_and_lenient_collapse(spark):
     assert {(r["k"], r["run_id"], r["_row"]["v"]) for r in kept} <= {tuple((r["k"], r["run_id"], r["v"])) for r in df.collect()}
 
 
+def test_rows_that_differ_in_where_a_null_stands_conflict(spark):
+    t = dt.datetime(2025, 1, 1)
+    rows = [("1", 1, t, "a", None), ("1", 1, t, None, "a"), ("2", 1, t, "a", None), ("2", 1, t, "a", None)]
+    df = spark.createDataFrame(rows, "k string, run_id long, loaded_at timestamp, v string, w string")
+    assert [r["k"] for r in hist.conflicting_runs(df, ["k"], ["loaded_at", "v", "w"]).collect()] == ["1"]
+
+
 def test_quality_report_counts_refused_runs_instead_of_failing(spark, work_dir):
     folder = f"{work_dir}/tables"
     shutil.copytree(table_dir("odd"), folder, ignore=shutil.ignore_patterns("player_batches*"))
