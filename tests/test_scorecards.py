@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+from collections import defaultdict
 
-from rallyframe.plans import reports
+from rallyframe.plans import points, reports
+from tests.conftest import table_dir
 from tests.test_points_golden import URL, A, B, _points
 
 
@@ -50,3 +53,22 @@ def test_player_profiles(spark):
         ("m3", "Ann Ash"): ("player.cgi?p=AnnAsh", None, None), ("m3", "Cy Cole"): ("player.cgi?p=CyCole", None, None),
         ("m4", "Ann Ash"): ("wplayer.cgi?p=AnnAsh", "L", None), ("m4", "Bea Birch"): ("wplayer.cgi?p=BeaBirch", None, None),
     }
+
+
+def test_approximate_reports_against_exact_counts(spark):
+    folder = table_dir("sf0.001")
+    lengths, servers = defaultdict(list), defaultdict(list)
+    for r in points.enriched_points(spark, folder).collect():
+        if r["rally_length"] is not None:
+            lengths[r["match_gender"]].append(r["rally_length"])
+        if r["_match_found"]:
+            servers[r["match_tournament"], r["match_year"]].append(r["point_server"])
+
+    def at(values, share):
+        return sorted(values)[math.ceil(share * len(values)) - 1]
+
+    got = {tuple(r) for r in reports.rally_length_quantiles(spark, folder).collect()}
+    assert got == {(g, len(v), at(v, 0.5), at(v, 0.9)) for g, v in lengths.items()}
+    # So few servers for each group are counted exactly.
+    got = {tuple(r) for r in reports.distinct_servers_approx(spark, folder).collect()}
+    assert got == {(*group, len(names), len(set(names))) for group, names in servers.items()}
