@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -194,6 +195,17 @@ def landed_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.selectExpr("model", "check", "CAST(failures AS BIGINT) AS failures")
 
 
+def count_failures(checked: dict[str, DataFrame]) -> DataFrame:
+    """Failures of every declared check of the given tables and models (named as in ``DECLARED``), a pass over each."""
+    parts = []
+    for name, df in checked.items():
+        rules = DECLARED[name]
+        if name == "match_points":
+            rules = replace(rules, row_rules={"winners_agree": winners_differ()})
+        parts.append(q.failure_counts(df, rules))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def quality_report(spark: SparkSession, base_dir: str, spine_end=None) -> DataFrame:
     """Every declared check of the landed and staged tables and the models, with its failure count.
 
@@ -226,13 +238,7 @@ def quality_report(spark: SparkSession, base_dir: str, spine_end=None) -> DataFr
         "stage_description_fixes": fixes,
         "date_spine": calendar(spark, spine_end),
     }
-    out = landed_conflicts(spark, base_dir)
-    for name, df in checked.items():
-        rules = DECLARED[name]
-        if name == "match_points":
-            rules = replace(rules, row_rules={"winners_agree": winners_differ()})
-        out = out.unionByName(q.failure_counts(df, rules))
-    return out
+    return landed_conflicts(spark, base_dir).unionByName(count_failures(checked))
 
 
 # --------------------------------------------------------------------------

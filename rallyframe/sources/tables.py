@@ -129,6 +129,13 @@ def new_work_path(spark: SparkSession, label: str) -> str:
     return f"{shared_work_dir(spark)}/rallyframe/{label}-{uuid.uuid4().hex}"
 
 
+def keep(df: DataFrame, label: str) -> DataFrame:
+    """Writes the rows to a new folder under the shared work dir and goes on from there."""
+    path = new_work_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _locate(spark: SparkSession, path: str):
     """Hadoop's file system for ``path``, and the path in its terms."""
     where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
