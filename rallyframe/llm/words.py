@@ -12,7 +12,7 @@ SPACE = np.isin(np.arange(256), np.frombuffer(b" \t\n\r\x0b\x0c", np.uint8))
 LETTERS = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(256))
 BASE, SECOND = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 #: Bytes hashed at a time.
-CHUNK = 2_000_000
+CHUNK = 500_000
 
 
 def mix(x: np.ndarray) -> np.ndarray:
