@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,7 +36,8 @@ SPELLED = re.compile(rf"(?i)(?:\bplus[\s-]+)?\b{DIGIT}(?:[\s,-]+{DIGIT}){{6,}}\b
 #: "at" in brackets, or bare where a "dot" written out follows; the same for "dot".
 AT = re.compile(r"(?i)\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*|(?<=[a-z0-9])\s+at\s+(?=[a-z0-9-]+(?:\s+dot\s+|\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*)[a-z0-9])")
 DOT = re.compile(r"(?i)\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|(?<=[a-z0-9])\s+dot\s+(?=[a-z0-9])")
-ODD = re.compile(r"[­Ͱ-ϿЀ-ԯ٠-٩۰-۹०-९​-‍‐-―⁠﻿！-～\U0001d400-\U0001d7ff]")
+#: Characters to rewrite; a long dash joins numbers, but between words it is punctuation.
+ODD = re.compile(r"[­Ͱ-ϿЀ-ԯ٠-٩۰-۹०-९​-‍‐-–⁠﻿！-～\U0001d400-\U0001d7ff]|(?<![^\W\d_])[—―](?![^\W\d_])")
 BRACKET = re.compile(r"(?i)[\[({<]\s*(?:at|dot|@|\.)\s*[\])}>]")
 
 Span = tuple[str, int, int]
@@ -105,7 +108,7 @@ def spell(found: str) -> str:
 
 
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
-    """Identifiers that only rewriting reveals and that no plain one overlaps."""
+    """Identifiers that only rewriting reveals: those that no single plain one contains."""
     lower = text.lower()
     odd = not text.isascii() and ODD.search(text)
     written = "dot" in lower and DOT.search(text) or BRACKET.search(text)
@@ -118,13 +121,14 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     new.change(SPELLED, spell)
     new.change(AT, lambda _: "@")
     new.change(DOT, lambda _: ".")
-    taken = sorted((a, b) for _, a, b in plain)
-    found = ((kind, new.starts[a], new.ends[b - 1]) for kind, a, b in plain_spans(new.text))
-    return [s for s in found if not overlaps(s, taken)]
+    return not_within([(kind, new.starts[a], new.ends[b - 1]) for kind, a, b in plain_spans(new.text)], plain)
 
 
-def overlaps(span: Span, taken: list[tuple[int, int]]) -> bool:
-    return any(a < span[2] and span[1] < b for a, b in taken)
+def not_within(found: list[Span], taken: list[Span]) -> list[Span]:
+    """The found spans that no single taken one contains."""
+    taken = sorted(taken, key=lambda s: s[1])
+    starts, reach = [a for _, a, _ in taken], [0, *accumulate((b for _, _, b in taken), max)]
+    return [s for s in found if reach[bisect_right(starts, s[1])] < s[2]]
 
 
 def spans_of(text: str) -> tuple[list[Span], list[Span]]:
@@ -137,8 +141,9 @@ def find_private(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     """Find e-mail and IP addresses, payment cards and phone numbers in whole texts.
 
     Returns ``key`` and ``spans``, an array of (``kind``, ``start``, ``end`` in code points, end exclusive,
-    ``disguised``), by kind in the order of ``KINDS`` and then by start, one row for each row of ``docs``. NULL and
-    empty texts have none. Repeated rows stay; other columns are ignored.
+    ``disguised``), by kind in the order of ``KINDS`` and then by start, one row for each row of ``docs``. A disguised
+    identifier can overlap a plain one that is only a part of it. NULL and empty texts have none. Repeated rows stay;
+    other columns are ignored.
     """
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("disguised", pa.bool_())]))
     order = list(KINDS)
