@@ -32,7 +32,10 @@ ALIKE = str.maketrans(
 HIDDEN = "­​‌‍⁠﻿"
 DIGITS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
 DIGIT = "(?:" + "|".join(DIGITS) + ")"
-SPELLED = re.compile(rf"(?i)(?:\bplus[\s-]+)?\b{DIGIT}(?:[\s,-]+{DIGIT}){{6,}}\b")
+#: Spelled digits, each run as one number, but not words that are part of an address written with "@".
+SPELLED = re.compile(rf"(?i)@[\w.-]+|(?:\bplus[\s-]+)?\b{DIGIT}(?:[\s,-]+{DIGIT})*\b(?![\w.%+-]{{0,64}}@)|\bplus[\s-]+(?=[0-9])")
+#: A spelled digit or plus next to a digit, in lower case: no number is written partly in words without one.
+BESIDE = [re.compile(r"plus[\s-]+[0-9]"), re.compile(rf"{DIGIT}(?:[\W_]|dot)+(?:{DIGIT}\b|[0-9])"), re.compile(rf"[0-9](?:[\W_]|dot)+{DIGIT}\b")]
 #: "at" in brackets, or bare where a "dot" written out follows; the same for "dot".
 AT = re.compile(r"(?i)\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*|(?<=[a-z0-9])\s+at\s+(?=[a-z0-9-]+(?:\s+dot\s+|\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*)[a-z0-9])")
 DOT = re.compile(r"(?i)\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|(?<=[a-z0-9])\s+dot\s+(?=[a-z0-9])")
@@ -103,7 +106,9 @@ def usual(char: str) -> str:
 
 
 def spell(found: str) -> str:
-    words = re.split(r"[\s,-]+", found.lower())
+    if found[0] == "@":
+        return found
+    words = re.findall("[a-z]+", found.lower())
     return "".join("+" if w == "plus" else DIGITS[w] for w in words)
 
 
@@ -112,16 +117,23 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     lower = text.lower()
     odd = not text.isascii() and ODD.search(text)
     written = "dot" in lower and DOT.search(text) or BRACKET.search(text)
-    spelled = any(d in lower for d in DIGITS) and SPELLED.search(text)
-    if not (odd or written or spelled):
-        return []
+    usual_text = ODD.sub(lambda m: usual(m[0]), text).lower() if odd else lower
+    spelled = any(p.search(usual_text) for p in BESIDE)
+    # Without spelled digits too: a word such as "one" after a whole number would spoil it.
+    found = {s for digits, wanted in ((False, odd or written), (True, spelled)) if wanted for s in revealed(text, digits)}
+    return not_within(sorted(found), plain)
+
+
+def revealed(text: str, digits: bool) -> list[Span]:
+    """Identifiers of the rewritten text, at their places in the source; ``digits`` says whether to rewrite spelled ones."""
     new = Rewritten(text)
-    if odd:
+    if not text.isascii():
         new.change(ODD, usual)
-    new.change(SPELLED, spell)
+    if digits:
+        new.change(SPELLED, spell)
     new.change(AT, lambda _: "@")
     new.change(DOT, lambda _: ".")
-    return not_within([(kind, new.starts[a], new.ends[b - 1]) for kind, a, b in plain_spans(new.text)], plain)
+    return [(kind, new.starts[a], new.ends[b - 1]) for kind, a, b in plain_spans(new.text)]
 
 
 def not_within(found: list[Span], taken: list[Span]) -> list[Span]:
