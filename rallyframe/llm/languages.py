@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from rallyframe.llm import words
 
 ORDER, DISCOUNT = 4, 0.75
-#: The sample: documents of each language at most (about), and characters of each.
-SAMPLE_DOCS, SAMPLE_CHARS = 400, 20_000
+#: The sample: documents of each language at most (about), the longest that is taken whole, and the piece of a longer one.
+SAMPLE_DOCS, SAMPLE_CHARS, SAMPLE_PIECE = 400, 20_000, 2_000
 #: Every so many-th sample document is held back to learn how well the language's own texts fit.
 HELD_BACK = 5
 UNKNOWN = "und"
@@ -143,8 +143,13 @@ def in_fold(key: str, fold: tuple[int, int]) -> Column:
 
 
 def learn_languages(docs: DataFrame, fold: tuple[int, int] = (4, 2), key: str = "doc_id", text: str = "text", lang: str = "lang") -> Languages | None:
-    """Learn from about ``SAMPLE_DOCS`` labelled documents of each language outside the fold, chosen by their keys."""
-    known = docs.where(~in_fold(key, fold) & F.col(lang).isNotNull() & F.col(text).isNotNull() & (F.length(text) <= SAMPLE_CHARS))
+    """Learn from about ``SAMPLE_DOCS`` labelled documents of each language outside the fold, chosen by their keys.
+
+    Of a long document a piece is learnt, from a place that its key decides.
+    """
+    known = docs.where(~in_fold(key, fold) & F.col(lang).isNotNull() & F.col(text).isNotNull())
+    start = F.pmod(F.xxhash64(F.col(key), F.lit(11)), F.length(text) - SAMPLE_PIECE + 1).cast("int") + 1
+    piece = F.when(F.length(text) > SAMPLE_CHARS, F.col(text).substr(start, F.lit(SAMPLE_PIECE))).otherwise(F.col(text)).alias(text)
     counts = dict(known.groupBy(lang).count().collect())
     samples = defaultdict(list)
     if counts:
@@ -152,7 +157,7 @@ def learn_languages(docs: DataFrame, fold: tuple[int, int] = (4, 2), key: str =
         for name, n in counts.items():
             share = F.when(F.col(lang) == name, SAMPLE_DOCS / n).otherwise(share)
         drawn = F.pmod(F.xxhash64(F.col(key), F.lit(7)), F.lit(1 << 30)) < share * (1 << 30)
-        for name, t in sorted(known.where(drawn).select(lang, text).collect(), key=lambda r: (r[0], crc32(r[1].encode()), r[1])):
+        for name, t in sorted(known.where(drawn).select(lang, piece).collect(), key=lambda r: (r[0], crc32(r[1].encode()), r[1])):
             samples[name].append(t)
     return Languages(samples) if samples else None
 
