@@ -35,7 +35,7 @@ def clean_text(c: Column | str) -> Column:
 def clean_rank(c: Column | str) -> Column:
     """Rank text to int: trim spaces, drop both quote kinds, keep only all-digit values."""
     stripped = F.regexp_replace(F.trim(col_(c)), "['\"]", "")
-    return F.when(stripped.rlike("^[0-9]+$"), stripped.try_cast("int"))
+    return F.when(stripped.rlike(r"^[0-9]+\z"), stripped.try_cast("int"))
 
 
 def to_int(c: Column | str) -> Column:
@@ -46,7 +46,7 @@ def to_int(c: Column | str) -> Column:
 def parse_yyyymmdd(c: Column | str) -> Column:
     """An eight-digit ``yyyyMMdd`` text as a date, NULL unless it is exactly a valid date."""
     s = col_(c).cast("string")
-    return F.when(s.rlike("^[0-9]{8}$"), F.try_to_date(s, "yyyyMMdd"))
+    return F.when(s.rlike(r"^[0-9]{8}\z"), F.try_to_date(s, "yyyyMMdd"))
 
 
 def underscores_to_spaces(c: Column | str) -> Column:

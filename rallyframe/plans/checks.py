@@ -244,13 +244,13 @@ def quality_report(spark: SparkSession, base_dir: str, spine_end=None) -> DataFr
 # --------------------------------------------------------------------------
 # landed rows that cannot feed the models
 
-SCORE_SHAPE = r"^[^-]+-[^-]+$"
+SCORE_SHAPE = r"^[^-]+-[^-]+\z"
 
 
 def point_row_problem() -> F.Column:
     """First failing rule of a landed point row, or NULL when it can feed the models."""
     n = F.col("point_number")
-    good_number = n.rlike("^[0-9]+$") & (n.try_cast("long") > 0)
+    good_number = n.rlike(r"^[0-9]+\z") & (n.try_cast("long") > 0)
 
     def shaped(c: str) -> F.Column:
         return F.coalesce(repair_hyphens(c).rlike(SCORE_SHAPE), F.lit(False))

@@ -54,12 +54,18 @@ def description_fix_status(points: DataFrame, fixes: DataFrame) -> DataFrame:
     )
 
 
-def correction_status(spark: SparkSession, base_dir: str, date_fixes: str, description_fixes: str) -> DataFrame:
+def correction_status(
+    spark: SparkSession, base_dir: str, date_fixes: str | None = None, description_fixes: str | None = None
+) -> DataFrame:
     """One row per correction of the two curated CSV files: ``applied``, ``stale`` or ``missing`` (no such row).
 
     ``date_fixes`` and ``description_fixes`` are the paths of the files (with a header); the landed matches and points
-    are read from ``base_dir``.
+    are read from ``base_dir``. Without a path, that correction table of ``base_dir`` is exported for curators first.
     """
+    date_fixes, description_fixes = (
+        path or tables.export_seed(tables.read_table(spark, base_dir, name), tables.new_work_path(spark, name))
+        for path, name in ((date_fixes, "match_date_fixes"), (description_fixes, "point_description_fixes"))
+    )
     matches = staging.active_match_rows(tables.match_batches(spark, base_dir))
     points = staging.stage_active_points(staging.active_point_rows(tables.point_batches(spark, base_dir)))
     return date_fix_status(matches, tables.load_seed(spark, date_fixes, DATE_FIXES)).unionByName(

@@ -25,9 +25,8 @@ TITLE_SUFFIX = " Detailed Stats | Point Ledger"
 
 def latest_fetch(pages: DataFrame) -> DataFrame:
     """The latest fetch of each page URL (ties broken by the page text, deterministically)."""
-    return pages.groupBy("page_url").agg(
-        F.max_by(F.struct("fetched_at", "html"), F.struct("fetched_at", "html")).alias("_p")
-    ).select("page_url", F.col("_p.fetched_at").alias("fetched_at"), F.col("_p.html").alias("html"))
+    latest = pages.groupBy("page_url").agg(F.max(F.struct("fetched_at", "html")).alias("_p"))
+    return latest.select("page_url", "_p.fetched_at", "_p.html")
 
 
 def match_links(listing: DataFrame, base_url: str = CHARTING_BASE) -> DataFrame:
@@ -70,8 +69,6 @@ def page_fields(match_pages: DataFrame, suffix: str = TITLE_SUFFIX) -> DataFrame
         "page_url", "fetched_at",
         F.split_part(F.col("_page.title"), F.lit(suffix), F.lit(1)).alias("match_title"),
         F.col("_page.result").alias("match_result"),
-    ).withColumn(
-        "match_title", F.when(F.col("match_title").isNotNull(), F.col("match_title"))
     )
 
 

@@ -23,7 +23,7 @@ from rallyframe.sources import tables
 
 # A set token: the match winner's games, '-', the loser's games, and for a
 # tiebreak the loser's tiebreak points in parentheses.
-SET_TOKEN = r"^([0-9]+)-([0-9]+)(\(([0-9]+)\))?$"
+SET_TOKEN = r"^([0-9]+)-([0-9]+)(\(([0-9]+)\))?\z"
 
 
 def apply_date_fixes(staged: DataFrame, date_fixes: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def player_batches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_seed(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """Reads a headed CSV seed whose quoted fields may contain commas and quotes.
+    """Reads a headed CSV seed whose quoted fields may contain commas, quotes and line breaks.
 
     The schema is explicit so that no inference pass runs over the file.
     """
@@ -74,11 +74,19 @@ def load_seed(spark: SparkSession, path: str, schema: T.StructType | str) -> Dat
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
+        .option("multiLine", True)
         .option("mode", "FAILFAST")
         .csv(path)
     )
 
 
+def export_seed(rows: DataFrame, path: str) -> str:
+    """Writes a table as headed CSV for curators to edit, so that ``load_seed`` reads back the same text; returns the path."""
+    options = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    rows.write.csv(path, **options)
+    return path
+
+
 def _nan_to_null(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         return F.when(F.isnan(c), F.lit(None)).otherwise(c)

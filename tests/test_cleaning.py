@@ -20,12 +20,12 @@ def test_clean_text(spark):
 
 
 def test_clean_rank(spark):
-    assert _one(spark, ["12", '"7"', "'UNR'", "-3", "' 5'", None, "''"], tx.clean_rank) == [12, 7, None, None, None, None, None]
+    assert _one(spark, ["12", '"7"', "'UNR'", "-3", "' 5'", None, "''", "12\n"], tx.clean_rank) == [12, 7, None, None, None, None, None, None]
 
 
 def test_parse_dates(spark):
-    got = _one(spark, ["20040822", "2004082", "20041341", '"20040822"', None], tx.parse_yyyymmdd)
-    assert got == [dt.date(2004, 8, 22), None, None, None, None]
+    got = _one(spark, ["20040822", "2004082", "20041341", '"20040822"', None, "20040822\n"], tx.parse_yyyymmdd)
+    assert got == [dt.date(2004, 8, 22), None, None, None, None, None]
 
 
 def test_point_score_value(spark):

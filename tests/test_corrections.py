@@ -17,10 +17,19 @@ HEADER = "match_url,point_number_in_match,point_server,set_score_in_match,game_s
 DESCRIPTIONS = HEADER + '''m1,1,Ann Ash,0-0,0-0,0-0,"1st serve wide, ace.","1st serve, ace.",
 m1,1,Ann Ash,0-0,0-0,0-0,"1st serve wide, ace. ",x,"a ""quoted"", note"
 m1,2,Ann Ash,0-0,0-0,0-0,"serve, winner.",x,
-m1,7,Ann Ash,0-0,0-0,0-0,old,x,
+m1,7,Ann Ash,0-0,0-0,0-0,old,"x
+on two lines",
 '''
 
 
+def test_exported_corrections_read_back_unchanged(spark, work_dir):
+    text = ' a "quoted", text\nof two lines '
+    rows = [("m1", text), ("m2", None), ("m3", "")]
+    path = tables.export_seed(spark.createDataFrame(rows, "k string, v string"), f"{work_dir}/seed")
+    assert sorted(map(tuple, tables.load_seed(spark, path, "k string, v string").collect()))[0] == ("m1", text)
+    assert tables.load_seed(spark, path, "k string, v string").count() == 3
+
+
 def test_every_correction_has_its_state(spark, work_dir):
     for name, text in (("dates", DATES), ("descriptions", DESCRIPTIONS)):
         with open(f"{work_dir}/{name}.csv", "w") as file:

@@ -26,6 +26,7 @@ def test_result_lines(spark):
     cases = [
         ("Ann Ash d. Bea Birch 7-6(0) 3-6 6-2", A, B, "7-6(0) 3-6 6-2",
          [(1, "7-6", 0, A), (2, "6-3", None, B), (3, "6-2", None, A)]),
+        ("Ann Ash d. Bea Birch 6-1 6-2\n", A, B, "6-1 6-2\n", [(1, "6-1", None, A)]),
         ("Bea Birch d. Ann Ash 6-4 2-2 RET", B, A, "6-4 2-2 RET", [(1, "6-4", None, B), (2, None, None, None)]),
         ("Anne Ash d. Bea Birch 6-0 6-0", "Anne Ash", None, None, []),
         ("Ann Ash d. B. Birch 6-0 6-0", A, B, "", []),

@@ -36,6 +36,9 @@ def test_title_and_result(spark):
             "<b>Stats</b><b>Ann Ash d. Bea Birch 6-0 6-0</b>")
     row = ingest.page_fields(_pages(spark, [("u", html)])).collect()[0]
     assert (row["match_title"], row["match_result"]) == ("Lake & Town", "Ann Ash d. Bea Birch 6-0 6-0")
+    # A result line may hold further elements; its whole text counts.
+    row = ingest.page_fields(_pages(spark, [("u", "<b>d. </b><b><a href=x>Ann Ash</a> d. <i>Bea</i> Birch 6-0</b>")])).collect()[0]
+    assert (row["match_title"], row["match_result"]) == (None, "Ann Ash d. Bea Birch 6-0")
     row = ingest.page_fields(_pages(spark, [("u", "<p>404 Not Found</p>")])).collect()[0]
     assert (row["match_title"], row["match_result"]) == (None, None)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import shutil
 
 from pyspark.sql import functions as F
@@ -90,7 +91,9 @@ def test_rows_that_differ_in_where_a_null_stands_conflict(spark):
 
 def test_quality_report_counts_refused_runs_instead_of_failing(spark, work_dir):
     folder = f"{work_dir}/tables"
-    shutil.copytree(table_dir("odd"), folder, ignore=shutil.ignore_patterns("player_batches*"))
+    os.mkdir(folder)
+    for name in set(os.listdir(table_dir("odd"))) - {"player_batches.parquet"}:
+        shutil.copyfile(f"{table_dir('odd')}/{name}", f"{folder}/{name}")
     landed = spark.read.parquet(f"{table_dir('odd')}/player_batches.parquet")
     # Made up for the test: one player lands a second time in the same run, at the same time, with another rank.
     last = landed.orderBy(F.desc("loaded_at"), "player_url").limit(1)
