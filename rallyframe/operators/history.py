@@ -29,16 +29,13 @@ Three forms share these rules:
     all runs of a landed table at once, as one shuffle by key and windows over
     each key's runs.  This is the fast path for a full rebuild: the window
     partitions hold one row per run of a key, whatever the data volume.
-``load_history``
-    keeps the landed rows and applies pending runs one at a time, writing one
-    snapshot per run under a target folder; rows that arrive late take the
-    history back to the run before theirs, and rows delivered again change
-    nothing.
+``history_store.load_history``
+    keeps the landed rows and applies pending runs one at a time, each writing
+    only what it changes.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -89,11 +86,12 @@ def history_schema(
     """Schema of a history built from batches of ``batch_schema``.
 
     Audit times take the type of the batches' clock column, so a clock
-    without time zone stays without one.
+    without time zone stays without one.  The fields of the keys carry the
+    metadata ``key``.
     """
     by_name = {f.name: f for f in batch_schema.fields}
     tt = _time_type(batch_schema, time_col)
-    fields = [T.StructField(c, by_name[c].dataType) for c in list(keys) + list(payload)]
+    fields = [T.StructField(c, by_name[c].dataType, metadata={"key": True} if c in keys else None) for c in [*keys, *payload]]
     audit = [
         T.StructField("is_active", T.BooleanType()),
         T.StructField("record_type", T.StringType()),
@@ -179,6 +177,16 @@ def conflicting_runs(
 # one run at a time
 
 
+def converted(name: str, old: T.DataType, new: T.DataType) -> Column:
+    """A column in a new type; text becomes a whole number only if it is all digits. What doesn't fit is NULL."""
+    c = F.col(_q(name))
+    if old == new:
+        return c
+    if isinstance(old, T.StringType) and isinstance(new, T.IntegralType):
+        c = F.when(c.rlike(r"^[0-9]+\z"), c)
+    return c.try_cast(new).alias(name)
+
+
 def align_history(
     history: DataFrame,
     batch_schema: T.StructType,
@@ -188,7 +196,7 @@ def align_history(
     """Reshapes a history to a batch's columns before merging.
 
     Columns the batch adds appear as NULLs of the batch's type; columns whose
-    type changed are cast to the batch's type; with ``drop_missing``, payload
+    type changed are converted to the batch's type (see ``converted``); with ``drop_missing``, payload
     columns the batch no longer has are dropped.  Key and audit columns are
     never dropped.  The result keeps the history's column order, with added
     columns after the existing payload.
@@ -199,10 +207,7 @@ def align_history(
     out = []
     for f in hist_fields:
         if f.name in batch_types:
-            if batch_types[f.name] != f.dataType:
-                out.append(F.col(f.name).try_cast(batch_types[f.name]).alias(f.name))
-            else:
-                out.append(F.col(f.name))
+            out.append(converted(f.name, f.dataType, batch_types[f.name]))
         elif drop_missing and f.name not in protected:
             continue
         else:
@@ -472,144 +477,3 @@ def latest_payload(
         chosen = f"max_by(_p, {rq})"
     agg = per_run.groupBy(*keys).agg(F.expr(chosen).alias("_p"))
     return agg.selectExpr(*_cols(keys), *[f"_p.{_q(c)} AS {_q(c)}" for c in payload])
-
-
-# --------------------------------------------------------------------------
-# resumable loader, one write per run
-#
-# A target folder holds the landed rows, one folder per delivery that brought
-# new ones (``landed=<number>-<first run>-<token>``), and one folder per applied
-# run (``run=<id>-<deliveries seen>-<token>``), written once and partitioned by
-# ``is_active``: ``is_active=true`` is the whole active set after the run,
-# ``is_active=false`` the versions the run closed.  An applied run counts until
-# a later delivery brings rows for it or for a run before it; then it is applied
-# again.  The history is the closed rows of every run that counts plus the
-# active rows of the latest one.  Spark's ``_SUCCESS`` marker commits a folder.
-
-
-def _folders(spark: SparkSession, target: str, kind: str) -> list[tuple[int, int, str]]:
-    """The two numbers in the name of each committed folder of a kind, and its path, in order."""
-    found = []
-    for name in tables.list_dir(spark, target):
-        path = f"{target}/{name}"
-        if name.startswith(f"{kind}=") and "_SUCCESS" in tables.list_dir(spark, path):
-            one, two, _ = name[len(kind) + 1:].split("-")
-            found.append((int(one), int(two), path))
-    return found
-
-
-def _committed_runs(spark: SparkSession, target: str) -> dict[int, str]:
-    landed = _folders(spark, target, "landed")
-    return {
-        run: path for run, seen, path in _folders(spark, target, "run")
-        if not any(number > seen and first <= run for number, first, _ in landed)
-    }
-
-
-def landed_rows(spark: SparkSession, target: str) -> DataFrame | None:
-    """All rows ever delivered to the history under ``target``; None before the first."""
-    paths = [path for *_, path in _folders(spark, target, "landed")]
-    return spark.read.option("mergeSchema", True).parquet(*paths) if paths else None
-
-
-def land_rows(spark: SparkSession, batches: DataFrame, target: str, run_col: str = "run_id") -> None:
-    """Keeps the delivered rows that are new; only runs delivered before are compared with what they brought."""
-    known = landed_rows(spark, target)
-    batches = batches.where(F.col(run_col).isNotNull())
-    if known is not None:
-        # One value per run.
-        before = {r[0] for r in known.select(run_col).distinct().collect()}
-        again = [r[0] for r in batches.select(run_col).distinct().collect() if r[0] in before]
-        if again:
-            old = F.col(run_col).isin(again)
-            known = known.where(old).select(*[c for c in batches.columns if c in known.columns])
-            if known.columns == batches.columns:
-                batches = batches.where(~old).unionByName(batches.where(old).subtract(known))
-    first = batches.agg(F.min(run_col)).first()[0]
-    if first is not None:
-        number = len(_folders(spark, target, "landed")) + 1
-        path = f"{target}/landed={number:010d}-{first:020d}-{uuid.uuid4().hex}"
-        batches.write.mode("errorifexists").parquet(path)
-
-
-def _read_part(spark: SparkSession, paths: list[str], schema: T.StructType, active: bool) -> DataFrame:
-    body = T.StructType([f for f in schema.fields if f.name != "is_active"])
-    if paths:
-        df = spark.read.schema(body).parquet(*paths)
-    else:
-        df = spark.createDataFrame([], body)
-    return df.withColumn("is_active", F.lit(active)).select(*schema.fieldNames())
-
-
-def read_history(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    """The history committed under ``target`` (empty if none): closed versions plus the latest active set."""
-    committed = _committed_runs(spark, target)
-    if not committed:
-        return spark.createDataFrame([], schema)
-    closed = [
-        f"{p}/is_active=false" for _, p in sorted(committed.items())
-        if "is_active=false" in tables.list_dir(spark, p)
-    ]
-    latest = committed[max(committed)]
-    active = [f"{latest}/is_active=true"] if "is_active=true" in tables.list_dir(spark, latest) else []
-    return _read_part(spark, closed, schema, False).unionByName(_read_part(spark, active, schema, True))
-
-
-def read_active(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    """The active versions after the latest committed run (empty if none)."""
-    committed = _committed_runs(spark, target)
-    if not committed:
-        return spark.createDataFrame([], schema)
-    latest = committed[max(committed)]
-    active = [f"{latest}/is_active=true"] if "is_active=true" in tables.list_dir(spark, latest) else []
-    return _read_part(spark, active, schema, True)
-
-
-def applied_runs(spark: SparkSession, target: str) -> list[int]:
-    """Run ids already written under ``target``."""
-    return sorted(_committed_runs(spark, target))
-
-
-def load_history(
-    spark: SparkSession,
-    batches: DataFrame,
-    target: str,
-    keys: Sequence[str],
-    payload: Sequence[str],
-    delete_missing: bool = False,
-    failed_columns: Sequence[str] | None = None,
-    run_col: str = "run_id",
-    time_col: str = "loaded_at",
-    stop_after: int | None = None,
-) -> DataFrame:
-    """Merges the runs of ``batches`` into the history under ``target``, one write per run.
-
-    The rows are kept first, then every run after the latest one that still
-    counts is applied in ascending order: it reads the active set of the run
-    before, applies itself (``apply_run``) and writes the new active set and
-    the versions it closed to its own new folder.  So late runs, runs that
-    come in parts, runs delivered again and restarts all give the history of
-    one full load.  ``stop_after`` limits how many runs this call applies.
-    Returns the history.
-    """
-    schema = history_schema(batches.schema, keys, payload, time_col)
-    land_rows(spark, batches, target, run_col)
-    landed = landed_rows(spark, target)
-    if landed is None:
-        return read_history(spark, target, schema)
-    seen = len(_folders(spark, target, "landed"))
-    done = applied_runs(spark, target)
-    pending = landed.where(F.col(run_col) > F.lit(max(done))) if done else landed
-    # One row per run: the list of runs is small and drives one write each.
-    runs = pending.groupBy(run_col).agg(F.min(time_col).alias("t")).orderBy(run_col).collect()
-    active = read_active(spark, target, schema)
-    for r in runs[:stop_after]:
-        rid, t = r[run_col], r["t"]
-        out = apply_run(
-            active, landed.where(F.col(run_col) == F.lit(rid)), keys, payload, rid, t, delete_missing=delete_missing,
-            failed_columns=failed_columns, time_col=time_col,
-        ).select(*schema.fieldNames())
-        path = f"{target}/run={rid:020d}-{seen:010d}-{uuid.uuid4().hex}"
-        out.write.mode("errorifexists").partitionBy("is_active").parquet(path)
-        active = read_active(spark, target, schema)
-    return read_history(spark, target, schema)

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rallyframe.operators import history as hist
+from rallyframe.operators import history_store as store
 from rallyframe.operators.sequence import ordered_positions
 from rallyframe.sources import pages as pg
 from rallyframe.sources import tables
@@ -229,7 +229,7 @@ def land_and_merge(
         F.lit(run_id).cast("long").alias("run_id"),
         F.lit(as_of).cast("timestamp_ntz").alias("loaded_at"),
     )
-    return hist.load_history(spark, batch, history_target, keys, payload, failed_columns=failed_columns)
+    return store.load_history(spark, batch, history_target, keys, payload, failed_columns=failed_columns)
 
 
 def merge_new(
@@ -238,14 +238,14 @@ def merge_new(
 ) -> DataFrame:
     """Brings a history up to date, merges ``records(known rows)`` as the next run and returns them as landed."""
     target = target or tables.new_work_path(spark, label)
-    known = hist.load_history(
+    known = store.load_history(
         spark, landed.select(*keys, *payload, "run_id", "loaded_at"), target, keys, payload,
         failed_columns=failed_columns,
     )
-    run = next_run(hist.landed_rows(spark, target))
+    run = next_run(store.landed_rows(spark, target))
     latest = pages.agg(F.max("fetched_at")).first()[0]
     land_and_merge(spark, records(known), target, keys, payload, run, latest, failed_columns)
-    rows = hist.landed_rows(spark, target)
+    rows = store.landed_rows(spark, target)
     if rows is None:
         return known.select(*keys, *payload)
     return rows.where(F.col("run_id") == run).select(*keys, *payload)

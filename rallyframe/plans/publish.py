@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rallyframe.functions.calendar import calendar
 from rallyframe.operators import history as hist
+from rallyframe.operators import history_store as store
 from rallyframe.plans import checks, ingest, staging
 from rallyframe.plans import matches as mt
 from rallyframe.plans import points as pt
@@ -63,7 +64,7 @@ def model_refresh(spark: SparkSession, base_dir: str, spine_end=None) -> DataFra
 def _merged(spark: SparkSession, base_dir: str, ingested: Callable, folder: str, batches: DataFrame, keys, payload) -> DataFrame:
     """The history under ``folder`` after an ingest has merged its new records into it."""
     ingested(spark, base_dir, folder)
-    return hist.read_history(spark, folder, hist.history_schema(batches.schema, keys, payload))
+    return store.read_history(spark, folder, hist.history_schema(batches.schema, keys, payload))
 
 
 def match_progress(matches: DataFrame, points: DataFrame, landed_matches: DataFrame, landed_points: DataFrame) -> DataFrame:

@@ -160,3 +160,15 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder."""
     system, where = _locate(spark, path)
     return system.exists(where) and system.getFileStatus(where).isDirectory()
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """Bytes of all files under ``path`` (0 if it does not exist)."""
+    system, where = _locate(spark, path)
+    return system.getContentSummary(where).getLength() if system.exists(where) else 0
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Creates an empty file, which must not exist."""
+    system, where = _locate(spark, path)
+    system.create(where, False).close()

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rallyframe.operators import history as hist
+from rallyframe.operators import history_store as store
 from rallyframe.plans import loads, staging
 from rallyframe.sources import tables
 from tests.conftest import rows_of, table_dir
@@ -105,16 +106,16 @@ def test_loader_resumes_and_replay_is_noop(spark, work_dir):
     d = table_dir("sf0.01")
     target = f"{work_dir}/points"
     b = tables.point_batches(spark, d)
-    part = hist.load_history(spark, b, target, tables.POINT_KEY, tables.POINT_PAYLOAD, stop_after=1)
-    assert hist.applied_runs(spark, target) == [1]
+    part = store.load_history(spark, b, target, tables.POINT_KEY, tables.POINT_PAYLOAD, stop_after=1)
+    assert store.applied_runs(spark, target) == [1]
     assert part.select("run_id").distinct().count() == 1
     full = loads.point_history_load(spark, d, target=target)
-    assert hist.applied_runs(spark, target) == [1, 2, 3]
+    assert store.applied_runs(spark, target) == [1, 2, 3]
     expected = rows_of(staging.point_history(b))
     assert rows_of(full) == expected
     # a second call finds nothing pending
     again = loads.point_history_load(spark, d, target=target)
-    assert rows_of(again) == expected and hist.applied_runs(spark, target) == [1, 2, 3]
+    assert rows_of(again) == expected and store.applied_runs(spark, target) == [1, 2, 3]
     # re-applying the latest run changes nothing
     last = b.where("run_id = 3")
     t = last.agg(F.min("loaded_at")).first()[0]
@@ -182,7 +183,7 @@ def test_replay_and_latest_payload_equal_run_by_run(spark, seed):
 
 def _merged(spark, parts, target):
     for part in parts:
-        got = hist.load_history(spark, part, target, tables.MATCH_KEY, tables.MATCH_PAYLOAD)
+        got = store.load_history(spark, part, target, tables.MATCH_KEY, tables.MATCH_PAYLOAD)
     return rows_of(got)
 
 
@@ -214,3 +215,72 @@ def test_point_history_with_deletes_keeps_only_the_last_run_active(spark, work_d
     assert rows_of(got) == rows_of(
         hist.replay_history(b, tables.POINT_KEY, tables.POINT_PAYLOAD, delete_missing=True).select(*got.columns)
     )
+
+
+def _bytes(spark, target, kind):
+    return {f.last: f.opened + f.closed for f in store.Contents(spark, target).runs.values() if f.kind == kind}
+
+
+def test_a_run_writes_only_what_it_changes(spark, work_dir):
+    n, target = 200_000, f"{work_dir}/h"
+    rows = spark.range(n).selectExpr("uuid() AS k", "uuid() AS v", "id")
+    rows.write.parquet(f"{work_dir}/rows")
+    rows = spark.read.parquet(f"{work_dir}/rows")
+    for run in range(1, 6):
+        # Each later run brings all keys, of which one in a hundred has changed.
+        changed = F.when(F.col("id") % 100 == run, F.concat("v", F.lit(str(run)))).otherwise(F.col("v")) if run > 1 else F.col("v")
+        batch = rows.select("k", changed.alias("v"), F.lit(run).cast("long").alias("run_id"), F.lit(T[run]).alias("loaded_at"))
+        h = store.load_history(spark, batch, target, ["k"], ["v"])
+        assert h.where("is_active").count() == n
+    written = _bytes(spark, target, "run")
+    assert max(size for run, size in written.items() if run > 2) < 0.06 * written[1]
+    # Run 2 changes one hundredth; later ones also change the previous run's keys back.
+    assert h.count() == n + n // 100 + 3 * (n // 50)
+
+
+def test_active_versions_are_written_together_now_and_then(spark, work_dir, monkeypatch):
+    b = tables.match_batches(spark, table_dir("sf0.01"))
+    want = rows_of(staging.match_history(b))
+    monkeypatch.setattr(store, "MOST_RUNS", 1)
+    assert rows_of(store.load_history(spark, b, f"{work_dir}/h", tables.MATCH_KEY, tables.MATCH_PAYLOAD)) == want
+    assert store.Contents(spark, f"{work_dir}/h").active.last == max(store.applied_runs(spark, f"{work_dir}/h"))
+    assert _merged(spark, [b], f"{work_dir}/h") == want
+
+
+@pytest.mark.parametrize("deletes", [False, True])
+def test_a_run_taken_back_leaves_no_trace(spark, work_dir, deletes):
+    b = tables.match_batches(spark, table_dir("sf0.01"))
+    runs = [r[0] for r in b.select("run_id").distinct().orderBy("run_id").collect()]
+    for run in runs:
+        target = f"{work_dir}/h{run}"
+        options = {"delete_missing": deletes}
+        store.load_history(spark, b, target, tables.MATCH_KEY, tables.MATCH_PAYLOAD, **options)
+        want = rows_of(staging.match_history(b.where(F.col("run_id") != run), delete_missing=deletes).select(*loads.match_history_load(spark, table_dir("sf0.001")).columns))
+        for _ in range(2):
+            store.undo_run(spark, target, run)
+            store.undo_run(spark, target, 999)
+            got = store.load_history(spark, b, target, tables.MATCH_KEY, tables.MATCH_PAYLOAD, **options)
+            assert rows_of(got) == want
+    assert store.applied_runs(spark, target) == runs[:-1]
+
+
+def test_history_follows_changing_columns(spark, work_dir):
+    target = f"{work_dir}/h"
+
+    def load(run, rows, columns):
+        batch = spark.createDataFrame(rows, columns).withColumns({"run_id": F.lit(run).cast("long"), "loaded_at": F.lit(T[run])})
+        return store.load_history(spark, batch, target, ["k"], None)
+
+    load(1, [("1", "7"), ("2", "x7")], "k string, v string")
+    load(2, [("1", "7", "new"), ("2", "x7", None)], "k string, v string, w string")
+    h = load(3, [("1", 7), ("3", 9)], "k string, v int")
+    assert [f.simpleString() for f in h.schema][:3] == ["k:string", "v:int", "w:string"]
+    versions = {(r["k"], r["run_id"]): (r["v"], r["w"], r["is_active"], r["record_type"]) for r in h.collect()}
+    assert versions == {
+        ("1", 1): (7, None, False, "insert"), ("1", 2): (7, "new", True, "update"),
+        ("2", 1): (None, None, True, "insert"), ("3", 3): (9, None, True, "insert"),
+    }
+    assert rows_of(load(3, [("1", 7), ("3", 9)], "k string, v int")) == rows_of(h)
+    # A late run takes the history back to the one before it, with the columns of that time.
+    h = load(2, [("4", "5", "late")], "k string, v string, w string")
+    assert {(r["k"], r["v"], r["w"]) for r in h.where("run_id = 2").collect()} == {("1", 7, "new"), ("4", 5, "late")}

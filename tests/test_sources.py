@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 from rallyframe.operators import history as hist
+from rallyframe.operators import history_store as store
 from rallyframe.plans import ingest, loads
 from rallyframe.sources import tables
 from tests.conftest import rows_of, table_dir
@@ -36,7 +37,7 @@ def test_empty_landing_keeps_schema_and_merges_to_nothing(spark, work_dir):
 
 
 def _history(spark, landed, target, keys, payload):
-    return hist.read_history(spark, target, hist.history_schema(landed.schema, keys, payload))
+    return store.read_history(spark, target, hist.history_schema(landed.schema, keys, payload))
 
 
 def test_player_ingest_never_blanks_a_known_player(spark, work_dir):
