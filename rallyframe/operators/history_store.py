@@ -35,6 +35,8 @@ from rallyframe.sources import tables
 
 #: Runs after which all active versions are written in any case, so that few folders are read.
 MOST_RUNS = 100
+#: Bytes of changes that are always read one by one.
+FEW_BYTES = 64 << 20
 
 
 @dataclass(frozen=True, order=True)
@@ -136,10 +138,13 @@ def applied_runs(spark: SparkSession, target: str) -> list[int]:
     return sorted(Contents(spark, target).runs)
 
 
-def _deliveries(contents: Contents, first: int | None = None, last: int | None = None) -> list[DataFrame]:
-    """The landed rows of each delivery that may hold runs of a range."""
+def _deliveries(contents: Contents, first: int | None = None, last: int | None = None, schema: T.StructType | None = None) -> list[DataFrame]:
+    """The landed rows of each delivery that may hold runs of a range; of all together if they have one ``schema``."""
     some = [f for f in contents.landed if (last is None or f.first <= last) and (first is None or f.last >= first)]
-    return [contents.spark.read.parquet(_path(contents, f)) for f in sorted(some, key=lambda f: f.event)]
+    paths = [_path(contents, f) for f in sorted(some, key=lambda f: f.event)]
+    if schema is not None:
+        return [contents.spark.read.schema(schema).parquet(*paths)] if paths else []
+    return [contents.spark.read.parquet(p) for p in paths]
 
 
 def _united(deliveries: list[DataFrame]) -> DataFrame | None:
@@ -205,7 +210,8 @@ def apply_due(
     """Applies every landed run that is due, one write each, and returns the history."""
     contents = Contents(spark, target)
     done = max(contents.runs, default=None)
-    deliveries = _deliveries(contents, None if done is None else done + 1)
+    same = batch_schema if payload is not None else None
+    deliveries = _deliveries(contents, None if done is None else done + 1, schema=same)
     runs = []
     if deliveries:
         times = reduce(DataFrame.unionByName, [d.select(run_col, time_col) for d in deliveries])
@@ -216,7 +222,7 @@ def apply_due(
     schema = hist.history_schema(batch_schema, keys, payload, time_col) if payload is not None else _own_schema(contents)
     for r in runs[:stop_after]:
         run, time = r[run_col], r["t"]
-        rows = _united([d.where(F.col(run_col) == F.lit(run)) for d in _deliveries(contents, run, run)])
+        rows = _united([d.where(F.col(run_col) == F.lit(run)) for d in _deliveries(contents, run, run, same)])
         options = {"delete_missing": delete_missing, "failed_columns": failed_columns, "time_col": time_col}
         if payload is None:
             found = [c for c in rows.columns if c not in (*keys, run_col, time_col)]
@@ -236,7 +242,8 @@ def apply_due(
         commit(spark, target, changed, "run", run, run, contents.events)
         contents = Contents(spark, target)
         since = contents.since(contents.active or contents.whole)
-        if len(since) >= MOST_RUNS or 2 * sum(f.closed for f in since) > sum(f.opened for f in since) + _size(contents):
+        opened, closed = sum(f.opened for f in since), sum(f.closed for f in since)
+        if len(since) >= MOST_RUNS or closed > FEW_BYTES and 2 * closed > opened + _size(contents):
             commit(spark, target, _active(contents, schema), "active", run, run, contents.events)
             contents = Contents(spark, target)
     if schema is None:

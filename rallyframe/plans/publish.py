@@ -1,9 +1,10 @@
-"""Model refresh: rebuild the staged tables and models and publish them as SQL views."""
+"""Model refresh: rebuild the staged tables and models, publish them as SQL views, and store them for later sessions."""
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +62,49 @@ def model_refresh(spark: SparkSession, base_dir: str, spine_end=None) -> DataFra
     return spark.sql("SELECT * FROM match_points")
 
 
+#: The lasting tables, by name.
+LASTING = {("calendar" if name == "date_spine" else name): name for name in VIEWS}
+
+
+def store_models(spark: SparkSession, base_dir: str, target: str, spine_end=None) -> None:
+    """Writes all eleven models under ``target``, where ``open_models`` finds them in any later session.
+
+    Each call writes a new edition and then marks it complete, so readers always see one whole edition and a stopped
+    job leaves the former one in place.
+    """
+    m = mt.matches(spark, base_dir)
+    models = curated_tables(spark, base_dir, spine_end) | {
+        "stage_matches": staging.staged_matches(spark, base_dir),
+        "stage_points": staging.staged_points(spark, base_dir),
+        "stage_players": staging.staged_players(spark, base_dir),
+        "matches": m,
+        "match_sets": mt.sets_model(m),
+        "match_points": pt.match_points(spark, base_dir),
+    }
+    edition = f"{len(tables.list_dir(spark, f'{target}/editions')):010d}-{uuid.uuid4().hex}"
+    for name, source in LASTING.items():
+        models[source].write.parquet(f"{target}/{edition}/{name}")
+    tables.mark(spark, f"{target}/editions/{edition}")
+
+
+def open_models(spark: SparkSession, target: str) -> dict[str, DataFrame]:
+    """Makes the latest stored models readable by name in this session, and returns them."""
+    editions = tables.list_dir(spark, f"{target}/editions")
+    if not editions:
+        raise FileNotFoundError(f"no models stored under {target}")
+    return tables.publish_views({name: spark.read.parquet(f"{target}/{max(editions)}/{name}") for name in LASTING})
+
+
+def lasting_models(spark: SparkSession, base_dir: str, target: str | None = None, spine_end=None) -> DataFrame:
+    """Stores all models beyond this session and returns their columns and rows as a new session finds them."""
+    target = target or tables.new_work_path(spark, "models")
+    store_models(spark, base_dir, target, spine_end)
+    later = spark.newSession()
+    names = list(open_models(later, target))
+    counts = [later.sql(f"SELECT '{n}' AS model, {len(later.table(n).columns)} AS column_count, count(*) AS row_count FROM {n}") for n in names]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def _merged(spark: SparkSession, base_dir: str, ingested: Callable, folder: str, batches: DataFrame, keys, payload) -> DataFrame:
     """The history under ``folder`` after an ingest has merged its new records into it."""
     ingested(spark, base_dir, folder)

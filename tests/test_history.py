@@ -284,3 +284,13 @@ def test_history_follows_changing_columns(spark, work_dir):
     # A late run takes the history back to the one before it, with the columns of that time.
     h = load(2, [("4", "5", "late")], "k string, v string, w string")
     assert {(r["k"], r["v"], r["w"]) for r in h.where("run_id = 2").collect()} == {("1", 7, "new"), ("4", 5, "late")}
+
+
+def test_undone_point_run(spark, work_dir):
+    d = table_dir("odd")
+    b = tables.point_batches(spark, d)
+    runs = [r[0] for r in b.select("run_id").distinct().orderBy("run_id").collect()]
+    got = loads.point_history_undo(spark, d, target=f"{work_dir}/p")
+    want = rows_of(staging.point_history(b.where(F.col("run_id") != runs[-1])))
+    assert rows_of(got) == want == rows_of(loads.point_history_load(spark, d, target=f"{work_dir}/p"))
+    assert rows_of(loads.point_history_undo(spark, d, run=-5)) == rows_of(staging.point_history(b))
