@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rallyframe.llm import articles, benchmarks, encoding, fingerprints, languages, licenses, markov, neighbours, private, repeats
+from rallyframe.llm import addressable, articles, benchmarks, encoding, fingerprints, languages, licenses, markov, neighbours, private, repeats
+from rallyframe.sources.tables import new_work_path
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -88,6 +89,13 @@ def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
     return back.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digest(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"), digest(F.col("text")).alias("decoded_sha256"))
 
 
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's token ids stand in the stored corpus, and a checksum of them as read back."""
+    path = new_work_path(spark, "tokens")
+    addressable.write_tokens(table(spark, folder, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return addressable.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat passages of earlier ones, and a digest of the words kept."""
     found = repeats.remove_repeats(table(spark, folder, "documents"), width=50)

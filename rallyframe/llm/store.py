@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame
 
+from rallyframe.sources.tables import shared_work_dir
 
-def keep(df: DataFrame) -> DataFrame:
-    """Write the rows to the shared folder that spark.checkpoint.dir names, and go on from there.
 
-    Only where the session names none (a single machine) is a new temporary folder taken.
-    """
+def keep(df: DataFrame) -> DataFrame:
+    """Write the rows to the shared folder that spark.checkpoint.dir names, and go on from there."""
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(df.sparkSession.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="checkpoint-"))
+        context.setCheckpointDir(shared_work_dir(df.sparkSession))
     return df.checkpoint()
