@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rallyframe.llm import addressable, articles, benchmarks, encoding, fingerprints, languages, licenses, markov, neighbours, private, repeats
+from rallyframe.llm import addressable, articles, benchmarks, encoding, fingerprints, languages, licenses, markov, neighbours, phrases, private, repeats
 from rallyframe.sources.tables import new_work_path
 
 
@@ -106,3 +106,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     vectors = table(spark, folder, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of each language, with the counts that rank them."""
+    return phrases.find_collocations(table(spark, folder, "documents"))
