@@ -14,10 +14,11 @@ import os
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,8 +30,11 @@ from rallyframe.llm import blocks
 SEGMENT = 1 << 20
 #: Bits for each entry of a rank directory.
 BLOCK = 512
-#: Characters of text encoded together, and distinct words that a task remembers.
-CHARS, WORDS = 4_000_000, 1_000_000
+#: Characters of text encoded together, and distinct pieces of text that a task remembers.
+CHARS, PIECES = 4_000_000, 500_000
+#: Text whose words can be told apart here, and those words; a line break stands between pieces.
+PLAIN = regex.compile("[\\x00-\\x7fÀ-ÿ]*+")
+WORDS = regex.compile(r"\n|'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 LEVELS = "array<struct<bytes: binary, goes_on: binary, ranks: binary>>"
 LEVELS_ARROW = pa.list_(pa.struct([("bytes", pa.binary()), ("goes_on", pa.binary()), ("ranks", pa.binary())]))
 
@@ -83,35 +87,76 @@ def load(path: str) -> Tokenizer:
     return tokenizer
 
 
+class Lists:
+    """Numbered lists of ids, one after another in a single array."""
+
+    def __init__(self) -> None:
+        self.lengths, self.starts, self.flat = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def add(self, flat: np.ndarray, lengths: np.ndarray) -> None:
+        self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(lengths) - lengths])
+        self.lengths = np.concatenate([self.lengths, lengths])
+        self.flat = np.concatenate([self.flat, flat])
+
+    def take(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some lists in turn, and where each ends."""
+        each = self.lengths[numbers]
+        ends = np.cumsum(each)
+        return self.flat[np.repeat(self.starts[numbers] - ends + each, each) + np.arange(each.sum())], ends
+
+
 class Encoder:
-    """Encodes texts with a tokenizer that drops white space, each distinct word once."""
+    """Encodes texts with a word-level tokenizer, each distinct piece of text once.
+
+    Texts are cut at spaces, and what stands between them into the words that the tokenizer tells apart. The end of a
+    word shows in its last id, so many words are encoded in one call.
+    """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = load(tokenizer)
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_word[[n for piece, n in self.tokenizer.get_vocab().items() if piece.endswith("</w>")]] = True
         self.forget()
 
     def forget(self) -> None:
-        self.seen = defaultdict(count().__next__)
-        self.lengths, self.starts, self.flat = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        self.seen, self.words = defaultdict(count().__next__), defaultdict(count().__next__)
+        self.pieces_ids, self.word_ids = Lists(), Lists()
 
     def encode(self, texts: list[str], end: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end``, and how many ids each has."""
-        if len(self.seen) > WORDS:
+        if len(self.seen) > PIECES:
             self.forget()
-        words = [t.replace("\n", " ").split(" ") for t in texts]
-        places = np.fromiter((p for w in words for p in map(self.seen.__getitem__, w)), np.int64, sum(map(len, words)))
-        new = list(self.seen)[len(self.lengths) :]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(lengths) - lengths])
-        self.lengths = np.concatenate([self.lengths, lengths])
-        self.flat = np.concatenate([self.flat, np.fromiter((i for f in found for i in f), np.uint32, int(lengths.sum()))])
-        each = self.lengths[places]
-        ends = np.cumsum(each)
-        ids = self.flat[np.repeat(self.starts[places] - ends + each, each) + np.arange(each.sum())]
-        stops = np.concatenate([[0], ends])[np.cumsum([len(w) for w in words], dtype=np.int64)]
+        pieces = [t.replace("\n", " ").split(" ") for t in texts]
+        numbers = np.fromiter(map(self.seen.__getitem__, chain.from_iterable(pieces)), np.int64, sum(map(len, pieces)))
+        self.learn(list(self.seen)[len(self.pieces_ids.lengths) :])
+        ids, ends = self.pieces_ids.take(numbers)
+        stops = np.concatenate([[0], ends])[np.cumsum([len(p) for p in pieces], dtype=np.int64)]
         return np.insert(ids, stops, end), np.diff(stops, prepend=0) + 1
 
+    def learn(self, new: list[str]) -> None:
+        """Encode pieces not seen before."""
+        # Of other characters Unicode versions may differ, and special tokens are no words; the tokenizer cuts those.
+        odd = {n: self.tokenizer.encode(p, add_special_tokens=False).ids for n, p in enumerate(new) if not PLAIN.fullmatch(p) or "<|" in p}
+        found = WORDS.findall("\n".join("" if n in odd else p for n, p in enumerate(new)).lower())
+        numbers = np.fromiter(map(self.words.__getitem__, found), np.int64, len(found))
+        unknown = list(self.words)[len(self.word_ids.lengths) :]
+        batch = self.tokenizer.encode_batch_fast([" ".join(unknown[n : n + 2000]) for n in range(0, len(unknown), 2000)], add_special_tokens=False)
+        flat = np.fromiter(chain.from_iterable(e.ids for e in batch), np.uint32)
+        lengths = np.diff(np.flatnonzero(self.ends_word[flat]) + 1, prepend=0)
+        if "\n" in unknown:  # stands between two pieces and has no ids
+            lengths = np.insert(lengths, unknown.index("\n"), 0)
+        self.word_ids.add(flat, lengths)
+        ids, ends = self.word_ids.take(numbers)
+        ends = np.concatenate([[0], ends])[np.append(np.flatnonzero(numbers == self.words["\n"]), len(numbers))] if new else ends[:0]
+        if odd:
+            places = np.fromiter(odd, np.int64)
+            at = np.repeat(ends[places], [len(i) for i in odd.values()])
+            ids = np.insert(ids, at, np.fromiter(chain.from_iterable(odd.values()), np.uint32))
+            more = np.zeros(len(new), np.int64)
+            more[places] = [len(i) for i in odd.values()]
+            ends = ends + np.cumsum(more)
+        self.pieces_ids.add(ids, np.diff(ends, prepend=0))
+
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int = 2, key: str = "doc_id", text: str = "text") -> None:
     """Encode whole texts and write their ids under the new folder ``path``, in ascending order of ``key``, NULL first.

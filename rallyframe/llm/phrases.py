@@ -9,12 +9,14 @@ of a frequent phrase are frequent too, so they are looked up among those.
 
 from __future__ import annotations
 
+import pickle
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,35 +26,49 @@ from rallyframe.llm.store import keep
 #: Words of the longest phrase.
 LONGEST = 4
 #: Characters of text in a block, and those whose phrases one task unites, about.
-BLOCK_CHARS, RANGE_CHARS = 8_000_000, 24_000_000
+BLOCK_CHARS, RANGE_CHARS = 8_000_000, 12_000_000
 #: For bytes.translate: A-Z in lower case, characters that end a piece as dots, tabs as spaces.
 PIECES = bytes(46 if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else ord(chr(b).lower()) if b < 128 else b for b in range(256))
 
 
-def grow(ids: np.ndarray, size: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The nodes of the prefix tree of all sequences of ``LONGEST`` numbers (0 ends a piece), for each depth.
+def grow(ids: np.ndarray, size: int) -> np.ndarray:
+    """The prefix tree of all sequences of ``LONGEST`` numbers below ``size`` (0 ends a piece), cut for counting.
 
-    A depth has the phrases, one row each, in order, and their weights. ``size`` is larger than any number.
+    Rows of a sequence and its weight, in order: single numbers, pairs, and longer ones; a longer row stands for its
+    first three numbers too.
     """
     columns, inside = [ids], ids != 0
     for n in range(1, LONGEST):
         following = np.concatenate([ids[n:], np.zeros(min(n, len(ids)), ids.dtype)])
         columns.append(np.where(columns[-1] == 0, 0, following))
-    columns = [c[inside].astype(np.int64) for c in columns]
-    keys = columns[0] * size + columns[1], columns[2] * size + columns[3]
-    order = np.lexsort(keys[::-1])
-    rows = np.stack([c[order] for c in columns], 1)
-    new, depths = np.zeros(len(rows), bool), []
+    columns = [c[inside] for c in columns]
+    rows, weights = add_up(columns, np.ones(len(columns[0]), np.int32), size)
+    found = [np.stack([*rows, weights])[:, rows[2] != 0]]
+    for depth in (1, 2):
+        starts = changes(rows[:depth])
+        nodes = np.zeros((LONGEST + 1, len(starts)), np.int32)
+        nodes[:depth] = [c[starts] for c in rows[:depth]]
+        nodes[-1] = np.add.reduceat(weights, starts) if len(starts) else 0
+        found.append(nodes[:, nodes[depth - 1] != 0])
+    return np.concatenate(found, 1)
+
+
+def changes(columns: list[np.ndarray]) -> np.ndarray:
+    """Where a row differs from the one before."""
+    new = np.zeros(len(columns[0]), bool)
     new[:1] = True
-    for depth in range(LONGEST):
-        new[1:] |= rows[1:, depth] != rows[:-1, depth]
-        starts = np.flatnonzero(new)
-        weights = np.diff(starts, append=len(rows))
-        long = rows[starts, depth] != 0
-        phrases = rows[starts[long]]
-        phrases[:, depth + 1 :] = 0
-        depths.append((phrases, weights[long]))
-    return depths
+    for c in columns:
+        new[1:] |= c[1:] != c[:-1]
+    return np.flatnonzero(new)
+
+
+def add_up(columns: list[np.ndarray], weights: np.ndarray, size: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Distinct rows of four numbers below ``size`` in order, and the sum of each one's weights."""
+    one, two = (columns[n].astype(np.int64) * size + columns[n + 1] for n in (0, 2))
+    order = np.lexsort((two, one))
+    columns = [c[order] for c in columns]
+    starts = changes(columns)
+    return [c[starts] for c in columns], np.add.reduceat(weights[order], starts) if len(starts) else weights
 
 
 def cut(langs: list[str | None], texts: list[str], ranges: int) -> Iterator[tuple[int, bytes]]:
@@ -62,24 +78,24 @@ def cut(langs: list[str | None], texts: list[str], ranges: int) -> Iterator[tupl
     for lang, text in zip(langs, texts, strict=True):
         by_lang[lang or "und"].append(text.encode())
     names = sorted(by_lang)
-    places = {n: np.fromiter(map(seen.__getitem__, split(b".".join(by_lang.pop(n)))), np.int64) for n in names}
-    known = np.array([*seen, None], object)[:-1]
+    places = [np.fromiter(map(seen.__getitem__, split(b".".join(by_lang.pop(n)))), np.int32) for n in names]
+    known = [*seen]
     known[0] = b""
-    hashes = np.concatenate([np.zeros(1, np.uint64), words.word_hashes([b" ".join(known[1:])])[0]])
-    found = []
-    for n, name in enumerate(names):
-        for phrases, weights in grow(places[name], len(known)):
-            found.append(np.concatenate([np.full((len(phrases), 1), n), phrases, weights[:, None]], 1))
-    rows = np.concatenate(found)
-    # A phrase stays with all that begin with the same three words, so no common word draws everything into one range.
-    prefix = words.mix(hashes[rows[:, 1]] + np.uint64(1)) * words.BASE + hashes[rows[:, 2]]
-    prefix = words.mix(words.mix(prefix) * words.BASE + hashes[rows[:, 3]])
-    for at, part in blocks.split_by_bucket((prefix % np.uint64(ranges)).astype(np.int64), rows):
-        used, numbers = np.unique(part[:, 1 : LONGEST + 1], return_inverse=True)
-        numbers = numbers.reshape(-1, LONGEST) + (used[0] != 0)
-        columns = [part[:, 0], *numbers.T, part[:, -1]]
-        packed = [blocks.squeeze_numbers(c.astype(np.uint32)) for c in columns]
-        yield at, blocks.squeeze(names, b" ".join(known[used[used != 0]]), packed)
+    hashes = np.concatenate([np.zeros(1, np.uint64), words.word_hashes([b" ".join(known)])[0]])
+    for n, ids in enumerate(places):
+        rows = grow(ids, len(known))
+        # A phrase stays with all that begin with the same three words, so no common word draws everything into one range.
+        prefix = words.mix(hashes[rows[0]] + np.uint64(1)) * words.BASE + hashes[rows[1]]
+        prefix = words.mix(words.mix(prefix) * words.BASE + hashes[rows[2]])
+        for at, *part in blocks.split_by_bucket((prefix % np.uint64(ranges)).astype(np.int64), *rows):
+            used = np.zeros(len(known), bool)
+            for c in part[:LONGEST]:
+                used[c] = True
+            used[0] = False
+            numbers = np.cumsum(used, dtype=np.int32) * used
+            packed = [blocks.squeeze_numbers(c) for c in (*(numbers[c] for c in part[:LONGEST]), part[-1])]
+            dictionary = b" ".join([known[w] for w in np.flatnonzero(used).tolist()])
+            yield at, zstandard.compress(pickle.dumps((names[n], dictionary, packed), 5), 3)
 
 
 def split(text: bytes) -> list[bytes]:
@@ -92,31 +108,33 @@ def unite(bodies: list[bytes], least: int) -> tuple[list, list, list, list]:
 
     For each language a phrase NULL of no words counts all words.
     """
-    names, seen, parts = defaultdict(count().__next__), defaultdict(count(1).__next__), []
+    by_lang, found = defaultdict(list), ([], [], [], [])
     for body in bodies:
-        langs, known, packed = blocks.unsqueeze(body)
-        lang, *phrase, weight = (blocks.unsqueeze_numbers(c).astype(np.int64) for c in packed)
-        lang = np.fromiter(map(names.__getitem__, langs), np.int64)[lang]
-        numbers = np.concatenate([[0], np.fromiter(map(seen.__getitem__, known.split()), np.int64)])
-        parts.append(np.stack([lang, *(numbers[c] for c in phrase), weight]))
-    rows = np.concatenate(parts, 1)
-    size = len(seen) + 1
-    keys = (rows[0] * size + rows[1]) * size + rows[2], rows[3] * size + rows[4]
-    order = np.lexsort(keys[::-1])
-    keys = [k[order] for k in keys]
-    starts = np.flatnonzero(np.concatenate([[True], (keys[0][1:] != keys[0][:-1]) | (keys[1][1:] != keys[1][:-1])]))
-    weights = np.add.reduceat(rows[-1][order], starts)
-    rows = rows[:-1, order[starts]]
-    single = rows[2] == 0
-    totals = np.zeros(len(names), np.int64)
-    np.add.at(totals, rows[0][single], weights[single])
-    often = weights >= least
-    known, names = [b"", *seen], [*names]
-    phrases = [b" ".join(known[w] for w in p if w).decode() for p in rows[1:, often].T.tolist()]
-    return (
-        [names[n] for n in rows[0][often].tolist()] + names, phrases + [None] * len(names),
-        (rows[1:, often] > 0).sum(0).tolist() + [0] * len(names), weights[often].tolist() + totals.tolist(),
-    )
+        lang, *part = blocks.unsqueeze(body)
+        by_lang[lang].append(part)
+    for lang, parts in by_lang.items():
+        seen, columns = defaultdict(count(1).__next__), []
+        for known, packed in parts:
+            numbers = np.array([0, *map(seen.__getitem__, known.split())], np.int32)
+            *phrase, weight = map(blocks.unsqueeze_numbers, packed)
+            columns.append(np.stack([*(numbers[c] for c in phrase), weight]))
+        *rows, weights = np.concatenate(columns, 1)
+        rows, weights = add_up(rows, weights.astype(np.int64), len(seen) + 1)
+        total, known = int(weights[rows[1] == 0].sum()), [b"", *seen]
+        # Rows of three words and more also add up to the count of their first three.
+        long = rows[2] != 0
+        starts = changes([c[long] for c in rows[:3]])
+        triples = [c[long][starts] for c in rows[:3]] + [np.zeros(len(starts), np.int32)]
+        sums = np.add.reduceat(weights[long], starts) if len(starts) else weights[:0]
+        whole = ~long | (rows[3] != 0)
+        rows = np.stack([np.concatenate([c[whole], t]) for c, t in zip(rows, triples, strict=True)])
+        weights = np.concatenate([weights[whole], sums])
+        often = weights >= least
+        names = [b" ".join([known[w] for w in p if w]).decode() for p in rows[:, often].T.tolist()]
+        sizes = (rows[:, often] > 0).sum(0).tolist()
+        for column, new in zip(found, ([lang] * (len(names) + 1), [*names, None], [*sizes, 0], [*weights[often].tolist(), total]), strict=True):
+            column += new
+    return found
 
 
 def count_phrases(docs: DataFrame, least: int = 30, text: str = "text", lang: str = "lang") -> DataFrame:
