@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from rallyframe.llm import words
+from rallyframe.llm import blocks, words
 from rallyframe.llm.store import keep
 
 #: Words of a shingle; a shorter item is one shingle.
@@ -78,7 +79,7 @@ def passing(hashes: np.ndarray, spans: list[int], bits: np.ndarray) -> Iterator[
         yield span, found, each[found].view(np.int64)
 
 
-def scan(docs: DataFrame, use: Callable, schema: str) -> DataFrame:
+def scan(docs: DataFrame, use: Callable, schema: str | T.StructType) -> DataFrame:
     """Apply ``use(first row number, keys, texts)`` to slices of the documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,6 +89,7 @@ def scan(docs: DataFrame, use: Callable, schema: str) -> DataFrame:
                 batch = whole.slice(n, 500)
                 yield use(number, batch.column(0), batch.column(1).to_pylist())
                 number += batch.num_rows
+        blocks.release()
 
     return docs.mapInArrow(run, schema)
 
@@ -123,8 +125,9 @@ def candidates(docs: DataFrame, spans: list[int], bits: np.ndarray, width: int)
         rows = pa.array(range(number, number + len(texts)), pa.int64())
         return pa.RecordBatch.from_arrays([rows, keys, pa.array(sizes), pa.array(out, kind)], ["row", "key", "n_words", "found"])
 
-    key = docs.schema[0].dataType.simpleString()
-    return scan(docs, use, f"row long, key {key}, n_words long, found array<struct<at: int, first: int, shingle: bigint, around: array<string>>>")
+    found = T.StructType().add("row", T.LongType()).add("key", docs.schema[0].dataType).add("n_words", T.LongType())
+    place = T.StructType().add("at", T.IntegerType()).add("first", T.IntegerType()).add("shingle", T.LongType()).add("around", T.ArrayType(T.StringType()))
+    return scan(docs, use, found.add("found", T.ArrayType(place)))
 
 
 def find_passages(docs: DataFrame, items: DataFrame, width: int = 10, key: str = "doc_id", text: str = "text", item_key: str = "item_id", item_text: str = "text") -> DataFrame:

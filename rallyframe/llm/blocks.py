@@ -10,6 +10,8 @@ A message row is (block, bucket, body). The documents of a block travel in a row
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
@@ -60,6 +62,14 @@ def texts_of(batches: Iterable[pa.RecordBatch], chars: int = BLOCK_CHARS) -> Ite
         yield ids, texts
 
 
+def release() -> None:
+    """Give memory that is free again back to the machine: Python workers stay for the stages to come."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def bucket_count(spark: SparkSession) -> int:
     """Buckets follow the session's shuffle partitions, which are sized for the data."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -86,6 +96,7 @@ def pack(docs: DataFrame, packer: Callable[[int, list, list[str]], pa.Table]) ->
         first = TaskContext.get().partitionId() << 32
         for n, (ids, texts) in enumerate(texts_of(batches)):
             yield from packer(first + n, ids, texts).to_batches()
+        release()
 
     return docs.mapInArrow(run, MESSAGE)
 

@@ -26,6 +26,8 @@ from rallyframe.llm import blocks
 
 #: The split pattern of byte-level BPE.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Ids that are joined with their pieces at a time.
+DECODED = 500_000
 #: Characters on whose classes all Unicode versions agree; other texts are split by the tokenizer itself.
 SETTLED = regex.compile(r"[\x00-˿‐-‧€]*+")
 
@@ -75,21 +77,39 @@ def pieces(path: str) -> list[bytes]:
     return out
 
 
-def encode(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+@lru_cache(2)
+def piece_table(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all pieces in one array, and where each id's piece starts there and how long it is."""
+    found = pieces(path)
+    lengths = np.array([len(p) for p in found], np.int64)
+    return np.frombuffer(b"".join(found), np.uint8), np.cumsum(lengths) - lengths, lengths
+
+
+def join_pieces(path: str, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pieces of some ids one after another, and where each ends: a join of the ids with the table of pieces."""
+    flat, starts, lengths = piece_table(path)
+    each = lengths[ids]
+    ends = np.cumsum(each)
+    return flat[np.repeat(starts[ids] - ends + each, each) + np.arange(each.sum())], ends
+
+
+def encode(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", back: str | None = None) -> DataFrame:
     """Encode whole texts: ``key`` and ``ids`` (array of int), one row for each row of ``docs``.
 
     ``tokenizer`` is the path of a byte-level BPE file that all executors can read. NULL and empty texts give no ids,
-    repeated rows stay, and other columns are ignored.
+    repeated rows stay, and other columns are ignored. ``back`` names a further column for the text that the ids decode
+    to (see ``decode``), which is cheapest where the ids are at hand.
     """
     buckets = blocks.bucket_count(docs.sparkSession)
 
     def pack(block: int, keys: list, texts: list[str]) -> pa.Table:
         split, seen = splitter(tokenizer), defaultdict(count().__next__)
         places, sizes = array("I"), []
-        for t in texts:
+        for n, t in enumerate(texts):
             before = len(places)
             places.extend(map(seen.__getitem__, split(t)))
             sizes.append(len(places) - before)
+            texts[n] = None
         places, words = np.array(places, np.uint32), np.array([*seen, None], object)[:-1]
         order = np.argsort(-np.bincount(places, minlength=len(words)), kind="stable")  # frequent words: small numbers
         rank = np.empty(len(words), np.uint32)
@@ -124,13 +144,26 @@ def encode(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "te
         flat = np.concatenate([p[1] for p in parts] or [np.array([], np.uint32)]).astype(np.int32)
         each = lengths[places]
         ends = np.cumsum(each)
-        ids = flat[np.repeat(starts[places] - ends + each, each) + np.arange(each.sum())]
-        offsets = np.r_[0, ends][np.r_[0, np.cumsum(sizes)]].astype(np.int32)
-        return pa.table({key: pa.array(keys, pa_key), "ids": pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))})
+        stops = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(sizes)])]
+        word_stops, found, n = np.concatenate([[0], np.cumsum(sizes)]), [], 0
+        while n < len(keys):  # about DECODED ids at a time
+            end = max(n + 1, int(np.searchsorted(stops, stops[n] + DECODED, side="right")) - 1)
+            words = slice(*word_stops[[n, end]])
+            ids = flat[np.repeat(starts[places[words]] - ends[words] + each[words], each[words]) + np.arange(stops[n], stops[end])]
+            some = {key: pa.array(keys[n:end], pa_key), "ids": pa.ListArray.from_arrays(pa.array((stops[n : end + 1] - stops[n]).astype(np.int32)), pa.array(ids))}
+            if back:
+                letters, after = join_pieces(tokenizer, ids)
+                after = np.concatenate([[0], after])[stops[n : end + 1] - stops[n]].astype(np.int64)
+                # A text's own words always join to whole characters again.
+                some[back] = pa.LargeStringArray.from_buffers(end - n, pa.py_buffer(after), pa.py_buffer(letters)).cast(pa.string())
+            found.append(pa.RecordBatch.from_pydict(some))
+            n = end
+        return pa.Table.from_batches(found)
 
     pa_key = arrow_type(docs, key)
     answered = blocks.answer(blocks.pack(docs.select(key, text), pack), reply)
-    return blocks.unpack(answered, finish, f"`{key}` {docs.schema[key].dataType.simpleString()}, ids array<int>")
+    schema = f"`{key}` {docs.schema[key].dataType.simpleString()}, ids array<int>" + (f", `{back}` string" if back else "")
+    return blocks.unpack(answered, finish, schema)
 
 
 def arrow_type(docs: DataFrame, key: str) -> pa.DataType:
@@ -147,11 +180,10 @@ def decode(encoded: DataFrame, tokenizer: str, ids: str = "ids", into: str = "te
     schema = T.StructType([*(f for f in encoded.schema if f.name != into), T.StructField(into, T.StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        piece = pieces(tokenizer).__getitem__
         for whole in batches:
             for n in range(0, whole.num_rows, 1000):
                 batch = whole.slice(n, 1000)
-                texts = [None if i is None else b"".join(map(piece, i)).decode("utf-8", "replace") for i in batch.column(ids).to_pylist()]
+                texts = [None if i.values is None else join_pieces(tokenizer, i.values.to_numpy())[0].tobytes().decode("utf-8", "replace") for i in batch.column(ids)]
                 kept = {f.name: batch.column(f.name) for f in schema if f.name != into}
                 yield pa.RecordBatch.from_pydict(kept | {into: pa.array(texts, pa.string())})
 

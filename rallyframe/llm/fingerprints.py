@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rallyframe.llm import blocks
 from rallyframe.llm.components import components
 from rallyframe.llm.store import keep
 
@@ -49,6 +50,7 @@ def fingerprints(docs: DataFrame, shingle: int, key: str, text: str) -> DataFram
         for batch in batches:
             found = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(1)], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], [key, "print"])
+        blocks.release()
 
     return docs.select(F.col(key).cast("long").alias(key), text).mapInArrow(run, f"`{key}` long, print long")
 

@@ -19,8 +19,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from rallyframe.llm import words
+from rallyframe.llm import blocks, words
 
 ORDER, DISCOUNT = 4, 0.75
 #: The sample: documents of each language at most (about), the longest that is taken whole, and the piece of a longer one.
@@ -31,12 +32,15 @@ UNKNOWN = "und"
 #: Stands before each text, once for each character of context.
 EDGE = "\x00" * (ORDER - 1)
 CHUNK = 500_000
+#: Added to a mark's code point; marks are part of words, but no letters.
+MARK = 1 << 21
 
 
 @lru_cache(1)
 def letters() -> np.ndarray:
-    """For each code point, itself if it is a letter or a mark on one, or else a space."""
-    return np.array([n if unicodedata.category(chr(n))[0] in "LM" else 32 for n in range(0x110000)], np.uint32)
+    """For each code point, itself if it is a letter, ``MARK`` more if it is a mark on one, or else a space."""
+    kinds = (unicodedata.category(chr(n))[0] for n in range(0x110000))
+    return np.array([n if kind == "L" else n + MARK if kind == "M" else 32 for n, kind in enumerate(kinds)], np.uint32)
 
 
 def characters(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -125,7 +129,7 @@ class Languages:
                 at, there = find(self.contexts[order], context)
                 logs[left[there]] += self.backoff[order][at[there]]
         count = np.add.reduceat(codes != 0, starts, dtype=np.int64)
-        return -np.add.reduceat(logs, starts, axis=0, dtype=np.float64) / np.maximum(count, 1)[:, None], np.add.reduceat(codes > 32, starts, dtype=np.int64)
+        return -np.add.reduceat(logs, starts, axis=0, dtype=np.float64) / np.maximum(count, 1)[:, None], np.add.reduceat((codes > 32) & (codes < MARK), starts, dtype=np.int64)
 
     def name(self, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Language, score and whether it is rejected, of each text."""
@@ -180,5 +184,8 @@ def name_languages(docs: DataFrame, models: Languages | None, key: str = "doc_id
                 names, score, rejected = held.value.name(some) if held.value else ([UNKNOWN] * len(some), np.zeros(len(some)), np.ones(len(some), bool))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(n, end - n), pa.array(names, pa.string()), pa.array(score), pa.array(rejected)], [key, "lang_pred", "score", "rejected"])
                 n = end
+        blocks.release()
 
-    return docs.select(key, text).mapInArrow(run, f"`{key}` {docs.schema[key].dataType.simpleString()}, lang_pred string, score double, rejected boolean")
+    found = [("lang_pred", T.StringType()), ("score", T.DoubleType()), ("rejected", T.BooleanType())]
+    schema = T.StructType([T.StructField(n, t) for n, t in [(key, docs.schema[key].dataType), *found]])
+    return docs.select(key, text).mapInArrow(run, schema)

@@ -8,6 +8,7 @@ in the rewritten text maps straight back.
 from __future__ import annotations
 
 import re
+import string
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
@@ -17,12 +18,18 @@ from itertools import accumulate
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from rallyframe.llm import blocks
+
+#: What each kind looks like; of an e-mail address, what begins with the "@". A number without three dotted ones after
+#: it matches too and is passed over whole, so that a long one is read only once.
 KINDS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "email": re.compile(r"@[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)++"),
+    "ip": re.compile(r"[0-9]++(?:\.[0-9]++){3}|[0-9]++"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+#: Characters of an e-mail address before the "@".
+LOCAL = string.ascii_letters + string.digits + "._%+-"
 #: Letters of other scripts that look like the Latin ones below them.
 ALIKE = str.maketrans(
     "АВЕКМНОРСТХаеорсухіјѕԁΑΒΕΖΗΙΚΜΝΟΡΤΥΧοι",
@@ -37,8 +44,8 @@ SPELLED = re.compile(rf"(?i)@[\w.-]+|(?:\bplus[\s-]+)?\b{DIGIT}(?:[\s,-]+{DIGIT}
 #: A spelled digit or plus next to a digit, in lower case: no number is written partly in words without one.
 BESIDE = [re.compile(r"plus[\s-]+[0-9]"), re.compile(rf"{DIGIT}(?:[\W_]|dot)+(?:{DIGIT}\b|[0-9])"), re.compile(rf"[0-9](?:[\W_]|dot)+{DIGIT}\b")]
 #: "at" in brackets, or bare where a "dot" written out follows; the same for "dot".
-AT = re.compile(r"(?i)\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*|(?<=[a-z0-9])\s+at\s+(?=[a-z0-9-]+(?:\s+dot\s+|\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*)[a-z0-9])")
-DOT = re.compile(r"(?i)\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|(?<=[a-z0-9])\s+dot\s+(?=[a-z0-9])")
+AT = re.compile(r"(?i)(?:(?<!\s)\s+)?[\[({<]\s*(?:at|@)\s*[\])}>]\s*|(?<=[a-z0-9])\s+at\s+(?=[a-z0-9-]+(?:\s+dot\s+|\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*)[a-z0-9])")
+DOT = re.compile(r"(?i)(?:(?<!\s)\s+)?[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|(?<=[a-z0-9])\s+dot\s+(?=[a-z0-9])")
 #: Characters to rewrite; a long dash joins numbers, but between words it is punctuation.
 ODD = re.compile(r"[­Ͱ-ϿЀ-ԯ٠-٩۰-۹०-९​-‍‐-–⁠﻿！-～\U0001d400-\U0001d7ff]|(?<![^\W\d_])[—―](?![^\W\d_])")
 BRACKET = re.compile(r"(?i)[\[({<]\s*(?:at|dot|@|\.)\s*[\])}>]")
@@ -53,7 +60,7 @@ def luhn(digits: str) -> bool:
 
 def holds(kind: str, found: str) -> bool:
     if kind == "ip":
-        return all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in found.split(".")) if len(found) < 4000 else False
+        return "." in found and all(len(p) <= 3 and int(p or 0) <= 255 for p in (p.lstrip("0") for p in found.split(".")))
     if kind == "email":
         return True
     digits = re.sub("[^0-9]", "", found)
@@ -62,8 +69,23 @@ def holds(kind: str, found: str) -> bool:
 
 def plain_spans(text: str) -> list[Span]:
     """Identifiers as they are usually written: leftmost matches of each kind that pass its check."""
-    has = {"email": "@" in text, "phone": "+" in text, "ip": "." in text, "card": True}
-    return [(kind, m.start(), m.end()) for kind, pattern in KINDS.items() if has[kind] for m in pattern.finditer(text) if holds(kind, m[0])]
+    has = {"phone": "+" in text, "ip": "." in text, "card": True}
+    found = [(kind, m.start(), m.end()) for kind, pattern in KINDS.items() if has.get(kind) for m in pattern.finditer(text) if holds(kind, m[0])]
+    return addresses(text) + found
+
+
+def addresses(text: str) -> list[Span]:
+    """E-mail addresses: each "@" with a domain after it takes the name before it, as far as that is free."""
+    found, free, at = [], 0, text.find("@")
+    while at >= 0:
+        name = text[free:at]
+        size = len(name) - len(name.rstrip(LOCAL))
+        domain = KINDS["email"].match(text, at) if size else None
+        free = domain.end() if domain else at + 1
+        if domain:
+            found.append(("email", at - size, free))
+        at = text.find("@", free)
+    return found
 
 
 class Rewritten:
@@ -190,5 +212,6 @@ def mask_private(docs: DataFrame, text: str = "text") -> DataFrame:
         for batch in batches:
             new = pa.array([None if t.as_py() is None else mask(t.as_py()) for t in batch.column(text)], pa.string())
             yield batch.set_column(batch.schema.get_field_index(text), text, new)
+        blocks.release()
 
     return docs.mapInArrow(run, docs.schema)

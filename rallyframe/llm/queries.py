@@ -84,8 +84,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
-    path = tokenizer_path()
-    back = encoding.decode(encoding.encode(table(spark, folder, "documents"), path), path)
+    back = encoding.encode(table(spark, folder, "documents"), tokenizer_path(), back="text")
     return back.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digest(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"), digest(F.col("text")).alias("decoded_sha256"))
 
 
