@@ -24,8 +24,8 @@ from pyspark.sql import types as T
 from rallyframe.llm import blocks, words
 
 ORDER, DISCOUNT = 4, 0.75
-#: The sample: documents of each language at most (about), the longest that is taken whole, and the piece of a longer one.
-SAMPLE_DOCS, SAMPLE_CHARS, SAMPLE_PIECE = 400, 20_000, 2_000
+#: The sample: documents of each language at most (about), and the characters that are taken of each at most.
+SAMPLE_DOCS, SAMPLE_CHARS = 400, 5_000
 #: Every so many-th sample document is held back to learn how well the language's own texts fit.
 HELD_BACK = 5
 UNKNOWN = "und"
@@ -149,11 +149,11 @@ def in_fold(key: str, fold: tuple[int, int]) -> Column:
 def learn_languages(docs: DataFrame, fold: tuple[int, int] = (4, 2), key: str = "doc_id", text: str = "text", lang: str = "lang") -> Languages | None:
     """Learn from about ``SAMPLE_DOCS`` labelled documents of each language outside the fold, chosen by their keys.
 
-    Of a long document a piece is learnt, from a place that its key decides.
+    Of each at most ``SAMPLE_CHARS`` characters are learnt, from a place that its key decides.
     """
     known = docs.where(~in_fold(key, fold) & F.col(lang).isNotNull() & F.col(text).isNotNull())
-    start = F.pmod(F.xxhash64(F.col(key), F.lit(11)), F.length(text) - SAMPLE_PIECE + 1).cast("int") + 1
-    piece = F.when(F.length(text) > SAMPLE_CHARS, F.col(text).substr(start, F.lit(SAMPLE_PIECE))).otherwise(F.col(text)).alias(text)
+    start = F.pmod(F.xxhash64(F.col(key), F.lit(11)), F.greatest(F.length(text) - SAMPLE_CHARS, F.lit(0)) + 1).cast("int") + 1
+    piece = F.col(text).substr(start, F.lit(SAMPLE_CHARS)).alias(text)
     counts = dict(known.groupBy(lang).count().collect())
     samples = defaultdict(list)
     if counts:

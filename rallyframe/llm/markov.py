@@ -21,7 +21,8 @@ from rallyframe.llm.store import keep
 
 #: Classes of words; class 0 is the end of a text.
 CLASSES = 1024
-#: Tokens after which training starts a new sequence; scoring never cuts a text.
+#: Tokens that training follows in one piece. A later piece of a text begins in the states' long-run shares, and only
+#: true beginnings teach how texts begin; scoring never cuts a text.
 TRAIN_CUT = 512
 #: Tokens that training holds at a time.
 BATCH = 400_000
@@ -33,6 +34,8 @@ class Model:
 
     def __init__(self, start: np.ndarray, move: np.ndarray, emit: np.ndarray):
         self.start, self.move, self.emit = start, move, emit
+        # The share of each state in a long text.
+        self.usual = np.linalg.matrix_power(move, 1 << 20)[0]
 
     @classmethod
     def initial(cls, states: int) -> Model:
@@ -45,12 +48,18 @@ class Model:
         emit, moves, first = emitted + 0.01, moves + 0.1, first + 0.1
         return cls(first / first.sum(), moves / moves.sum(1, keepdims=True), emit / emit.sum(0))
 
-    def forward(self, classes: np.ndarray, starts: np.ndarray, sizes: np.ndarray, scaled: list | None = None) -> np.ndarray:
-        """log10 probabilities of class sequences, longest first; ``scaled`` gets (state probabilities, scale) by step."""
+    def forward(
+        self, classes: np.ndarray, starts: np.ndarray, sizes: np.ndarray, scaled: list | None = None, begins: np.ndarray | None = None
+    ) -> np.ndarray:
+        """log10 probabilities of class sequences, longest first; ``scaled`` gets (state probabilities, scale) by step.
+
+        ``begins`` tells which sequences begin a text; by default all do.
+        """
+        before = self.start if begins is None else np.where(begins[:, None], self.start, self.usual)
         total, now = np.zeros(len(sizes)), None
         active = np.searchsorted(-sizes, -np.arange(sizes[0] if len(sizes) else 0), side="left")
         for t, n in enumerate(active.tolist()):
-            now = self.emit[classes[starts[:n] + t]] * (self.start if now is None else now[:n] @ self.move)
+            now = self.emit[classes[starts[:n] + t]] * (before if now is None else now[:n] @ self.move)
             scale = now.sum(1)
             now = now / scale[:, None]
             total[:n] += np.log10(scale)
@@ -58,10 +67,10 @@ class Model:
                 scaled.append((now, scale))
         return total
 
-    def expected(self, classes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Expected counts of first states, moves and emissions over class sequences, longest first."""
+    def expected(self, classes: np.ndarray, starts: np.ndarray, sizes: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Expected counts of the states that begin texts, of moves and of emissions over class sequences, longest first."""
         scaled, states = [], len(self.start)
-        self.forward(classes, starts, sizes, scaled)
+        self.forward(classes, starts, sizes, scaled, begins)
         moves, back, seen, weight = np.zeros((states, states)), np.ones((0, states)), [], []
         for t in range(len(scaled) - 1, -1, -1):
             now, _ = scaled[t]
@@ -72,7 +81,7 @@ class Model:
                 back = self.emit[seen[-1]] * back / scaled[t][1][:, None]
                 moves += scaled[t - 1][0][: len(now)].T @ back
                 back = back @ self.move.T
-        first, seen, weight = weight[-1].sum(0), np.concatenate(seen), np.concatenate(weight)
+        first, seen, weight = weight[-1][begins].sum(0), np.concatenate(seen), np.concatenate(weight)
         return first, moves * self.move, np.stack([np.bincount(seen, weight[:, s], CLASSES) for s in range(states)], 1)
 
 
@@ -80,9 +89,9 @@ def held_out(key: object, fold: tuple[int, int]) -> bool:
     return key is not None and crc32(str(key).encode()) % fold[0] == fold[1]
 
 
-def longest_first(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def longest_first(sizes: np.ndarray, *others: np.ndarray) -> list[np.ndarray]:
     order = np.argsort(-sizes, kind="stable")
-    return starts[order], sizes[order]
+    return [x[order] for x in (sizes, *others)]
 
 
 def round_of(model: Model, packed: DataFrame) -> Model:
@@ -100,10 +109,12 @@ def round_of(model: Model, packed: DataFrame) -> Model:
                 if not cuts:
                     continue
                 cuts = np.concatenate(cuts)
-                lengths = np.minimum(cuts + TRAIN_CUT, ends[np.searchsorted(ends, cuts, side="right")]) - cuts
+                of = np.searchsorted(ends, cuts, side="right")
+                lengths, begins = np.minimum(cuts + TRAIN_CUT, ends[of]) - cuts, cuts == ends[of] - np.asarray(sizes)[of]
                 for n in range(0, len(cuts), BATCH // TRAIN_CUT * 2):
                     part = slice(n, n + BATCH // TRAIN_CUT * 2)
-                    first, moves, emitted = model.expected(seen, *longest_first(cuts[part], lengths[part]))
+                    long, starts, true = longest_first(lengths[part], cuts[part], begins[part])
+                    first, moves, emitted = model.expected(seen, starts, long, true)
                     total += np.concatenate([emitted, moves, first[None]])
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), *map(pa.array, total.T)], ["place", *sums])
 
