@@ -4,7 +4,8 @@ Counts are weights of acyclic automata over words. Each block of text sorts its
 they form a prefix tree in which a node's weight counts the places where its phrase begins. The blocks' trees are cut by
 the first words of their phrases, and for each range of such prefixes one task unites the parts and adds up the weights.
 Every phrase so has its whole count in one place, and only phrases that are frequent enough go on from there. All parts
-of a frequent phrase are frequent too, so they are looked up among those.
+of a frequent phrase are frequent too, so they are looked up among those. For the same reason rare words never enter a
+tree: a first pass counts words in a table of fixed size, in which words that share a place only seem more frequent.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from rallyframe.llm.store import keep
 LONGEST = 4
 #: Characters of text in a block, and those whose phrases one task unites, about.
 BLOCK_CHARS, RANGE_CHARS = 8_000_000, 12_000_000
+#: Places of the table that tells rare words (512 KiB as bits).
+PLACES = 1 << 22
 #: For bytes.translate: A-Z in lower case, characters that end a piece as dots, tabs as spaces.
 PIECES = bytes(46 if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else ord(chr(b).lower()) if b < 128 else b for b in range(256))
 
@@ -71,8 +74,33 @@ def add_up(columns: list[np.ndarray], weights: np.ndarray, size: int) -> tuple[l
     return [c[starts] for c in columns], np.add.reduceat(weights[order], starts) if len(starts) else weights
 
 
-def cut(langs: list[str | None], texts: list[str], ranges: int) -> Iterator[tuple[int, bytes]]:
-    """The prefix trees of some texts, one for each language, cut into ranges of prefixes."""
+def place(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % np.uint64(PLACES)).astype(np.int64)
+
+
+def frequent_places(docs: DataFrame, least: int, text: str) -> np.ndarray:
+    """For each place of the table, whether its words occur ``least`` times or more, as packed bits."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(PLACES, np.int64)
+        for _, texts in blocks.texts_of(batches, BLOCK_CHARS):
+            plain = [t.encode().translate(PIECES).replace(b".", b" ") for t in texts]
+            total += np.bincount(place(words.word_hashes(plain)[0]), minlength=PLACES)
+        met = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(total[met])], ["place", "n"])
+        blocks.release()
+
+    counts = docs.select(F.lit(0), text).mapInArrow(run, "place long, n long").groupBy("place").agg(F.sum("n").alias("n"))
+    often = np.zeros(PLACES, bool)
+    often[counts.where(F.col("n") >= least).select("place").toArrow().column(0).to_numpy()] = True
+    return np.packbits(often)
+
+
+def cut(langs: list[str | None], texts: list[str], ranges: int, often: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    """The prefix trees of some texts, one for each language, cut into ranges of prefixes.
+
+    ``often`` tells where in the table of words frequent ones are; any other ends a piece.
+    """
     seen, by_lang = defaultdict(count(1).__next__), defaultdict(list)
     seen[b"."] = 0
     for lang, text in zip(langs, texts, strict=True):
@@ -82,8 +110,12 @@ def cut(langs: list[str | None], texts: list[str], ranges: int) -> Iterator[tupl
     known = [*seen]
     known[0] = b""
     hashes = np.concatenate([np.zeros(1, np.uint64), words.word_hashes([b" ".join(known)])[0]])
+    often = np.unpackbits(often).astype(bool)[place(hashes)]
+    often[0] = False
     for n, ids in enumerate(places):
-        rows = grow(ids, len(known))
+        nothing = [blocks.squeeze_numbers(np.zeros(0, np.int32))] * (LONGEST + 1)
+        yield n % ranges, blocks.squeeze(names[n], int((ids > 0).sum()), b"", nothing)
+        rows = grow(np.where(often[ids], ids, 0), len(known))
         # A phrase stays with all that begin with the same three words, so no common word draws everything into one range.
         prefix = words.mix(hashes[rows[0]] + np.uint64(1)) * words.BASE + hashes[rows[1]]
         prefix = words.mix(words.mix(prefix) * words.BASE + hashes[rows[2]])
@@ -95,7 +127,7 @@ def cut(langs: list[str | None], texts: list[str], ranges: int) -> Iterator[tupl
             numbers = np.cumsum(used, dtype=np.int32) * used
             packed = [blocks.squeeze_numbers(c) for c in (*(numbers[c] for c in part[:LONGEST]), part[-1])]
             dictionary = b" ".join([known[w] for w in np.flatnonzero(used).tolist()])
-            yield at, zstandard.compress(pickle.dumps((names[n], dictionary, packed), 5), 3)
+            yield at, zstandard.compress(pickle.dumps((names[n], 0, dictionary, packed), 5), 3)
 
 
 def split(text: bytes) -> list[bytes]:
@@ -113,14 +145,15 @@ def unite(bodies: list[bytes], least: int) -> tuple[list, list, list, list]:
         lang, *part = blocks.unsqueeze(body)
         by_lang[lang].append(part)
     for lang, parts in by_lang.items():
-        seen, columns = defaultdict(count(1).__next__), []
-        for known, packed in parts:
+        seen, columns, total = defaultdict(count(1).__next__), [], 0
+        for size, known, packed in parts:
+            total += size
             numbers = np.array([0, *map(seen.__getitem__, known.split())], np.int32)
             *phrase, weight = map(blocks.unsqueeze_numbers, packed)
             columns.append(np.stack([*(numbers[c] for c in phrase), weight]))
         *rows, weights = np.concatenate(columns, 1)
         rows, weights = add_up(rows, weights.astype(np.int64), len(seen) + 1)
-        total, known = int(weights[rows[1] == 0].sum()), [b"", *seen]
+        known = [b"", *seen]
         # Rows of three words and more also add up to the count of their first three.
         long = rows[2] != 0
         starts = changes([c[long] for c in rows[:3]])
@@ -144,12 +177,13 @@ def count_phrases(docs: DataFrame, least: int = 30, text: str = "text", lang: st
     of them. Phrases don't go beyond ``.,;:!?`` and line breaks; words are what spaces and tabs part, A-Z in lower case.
     """
     chars = docs.agg(F.sum(F.length(text))).first()[0] or 0
-    ranges = 1 + chars // RANGE_CHARS
+    ranges, often = 1 + chars // RANGE_CHARS, frequent_places(docs, least, text)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for langs, texts in blocks.texts_of(batches, BLOCK_CHARS):
-            for at, body in cut(langs, texts, ranges):
+            for at, body in cut(langs, texts, ranges, often):
                 yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([body], pa.binary())], ["range", "body"])
+        blocks.release()
 
     def run(table: pa.Table) -> pa.Table:
         langs, phrases, sizes, counts = unite(table.column("body").to_pylist(), least)
