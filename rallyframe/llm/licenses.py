@@ -22,16 +22,32 @@ PHRASES = {
     "creative commons": "cc",
     "mozilla public license": "mpl",
     "bsd license": "bsd",
+    "lesser general public license": "lgpl",
+    "affero general public license": "agpl",
+    "eclipse public license": "epl",
 }
 #: The phrases that count as plain mentions.
 BASE = ("mit license", "apache license", "general public license")
-#: Opening words of notices; a few words may differ.
+#: Passages of notices, grants and disclaimers alike, as texts may quote only a part; a few words may differ.
 NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files": "mit",
+    "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software": "mit",
+    "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement": "mit",
+    "in no event shall the authors or copyright holders be liable for any claim damages or other liability whether in an action of contract tort or otherwise": "mit",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd",
+    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software": "bsd",
+    "this software is provided by the copyright holders and contributors as is and any express or implied warranties including but not limited to": "bsd",
     "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license": "apache",
+    "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis": "apache",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license": "gpl",
+    "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability": "gpl",
     "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted": "isc",
+    "this software is provided as is without any express or implied warranty in no event will the authors be held liable for any damages": "zlib",
+    "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license": "boost",
+    "this program and the accompanying materials are made available under the terms of the eclipse public license": "epl",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "the person who associated a work with this deed has dedicated the work to the public domain": "cc",
 }
 #: Words in a rolling group.
 GROUP = 2
