@@ -8,9 +8,11 @@ steps end; in practice they end much sooner, as an opponent's error moves a rati
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,3 +84,7 @@ def forecast(matches: DataFrame) -> DataFrame:
 def match_forecasts(spark: SparkSession, base_dir: str) -> DataFrame:
     """A forecast of every match from the results of earlier days, beside its outcome."""
     return forecast(mt.matches(spark, base_dir))
+
+
+# Tasks get the function above by value, so they need nothing but PySpark installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
