@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from rallyframe.plans import ingest
@@ -112,3 +113,13 @@ def test_positions_across_buckets(spark):
     got = ordered_positions(df, "g", "p", "rank", bucket_size=7).orderBy("rank").collect()
     assert [(r["g"], r["p"]) for r in got] == sorted(rows)
     assert [r["rank"] for r in got] == list(range(1, len(rows) + 1))
+
+
+def test_extracted_data_of_few_pages_are_held_at_once():
+    read = []
+    pages = pd.DataFrame({"page_url": range(1050), "html": [str(n) for n in range(1050)]})
+    found = pg._apply(iter([pages]), "html", lambda html: read.append(html) or html, "data")
+    first = next(found)
+    assert len(first) == len(read) <= 100
+    rest = pd.concat([first, *found])
+    assert rest["data"].tolist() == pages["html"].tolist() and list(rest.columns) == ["page_url", "data"]
