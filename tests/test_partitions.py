@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from rallyframe.plans import checks, points, staging
+from rallyframe.plans import checks, points, staging, streaks
 from rallyframe.sources import tables
 from tests.conftest import rows_of, table_dir
 
 QUERIES = [
     points.match_points,
+    streaks.longest_streaks,
     checks.quality_report,
 ]
 
