@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from rallyframe.plans import checks, points, staging, streaks
+from rallyframe.plans import checks, points, publish, staging, streaks
 from rallyframe.sources import tables
 from tests.conftest import rows_of, table_dir
 
@@ -12,6 +12,7 @@ QUERIES = [
     points.match_points,
     streaks.longest_streaks,
     checks.quality_report,
+    publish.model_refresh,
 ]
 
 
