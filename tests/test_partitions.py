@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from rallyframe.plans import checks, points, publish, staging, streaks
+from rallyframe.plans import checks, points, publish, reports, staging, streaks
 from rallyframe.sources import tables
 from tests.conftest import rows_of, table_dir
 
@@ -13,6 +13,7 @@ QUERIES = [
     streaks.longest_streaks,
     checks.quality_report,
     publish.model_refresh,
+    reports.serve_hold_record,
 ]
 
 
