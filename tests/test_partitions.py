@@ -14,6 +14,7 @@ QUERIES = [
     checks.quality_report,
     publish.model_refresh,
     reports.serve_hold_record,
+    reports.match_box_score,
 ]
 
 
