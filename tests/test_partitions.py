@@ -15,6 +15,7 @@ QUERIES = [
     publish.model_refresh,
     reports.serve_hold_record,
     reports.match_box_score,
+    checks.check_winners_agree,
 ]
 
 
