@@ -16,6 +16,7 @@ QUERIES = [
     reports.serve_hold_record,
     reports.match_box_score,
     checks.check_winners_agree,
+    reports.player_head_to_head_points,
 ]
 
 
