@@ -17,6 +17,7 @@ QUERIES = [
     reports.match_box_score,
     checks.check_winners_agree,
     reports.player_head_to_head_points,
+    streaks.set_score_check,
 ]
 
 
