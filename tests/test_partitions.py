@@ -18,6 +18,7 @@ QUERIES = [
     checks.check_winners_agree,
     reports.player_head_to_head_points,
     streaks.set_score_check,
+    reports.match_point_totals,
 ]
 
 
