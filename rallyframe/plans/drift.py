@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rallyframe.operators import history as hist
 from rallyframe.sources import tables
 
 #: A run is reported where its distance passes this level of the two-sample test of Kolmogorov and Smirnov (0.1 %).
@@ -25,11 +26,11 @@ def count_values(points: DataFrame) -> DataFrame:
     A NULL description has NULL values, which count as rows of the run and lie beyond all others.
     """
     text = F.col("point_description")
-    measures = F.array(
-        F.struct(F.lit("characters").alias("measure"), F.length(text).alias("value")),
-        F.struct(F.lit("shots").alias("measure"), F.when(text.isNotNull(), F.size(F.split(text, ";"))).alias("value")),
-    )
-    rows = points.where("run_id IS NOT NULL").distinct()
+    values = {"characters": F.length(text), "shots": F.when(text.isNotNull(), F.size(F.split(text, ";")))}
+    measures = F.array(*[F.struct(F.lit(name).alias("measure"), F.col(name).alias("value")) for name in values])
+    # Copies of a row meet by two hashes of it (96 bits) within their run, so no text is kept or shuffled.
+    row = [F.expr(hist.row_hash(points.columns)).alias("_row"), F.hash(*points.columns).alias("_again")]
+    rows = points.where("run_id IS NOT NULL").select("run_id", *row, *[value.alias(name) for name, value in values.items()]).distinct()
     return rows.select("run_id", F.inline(measures)).groupBy("run_id", "measure", "value").agg(F.count(F.lit(1)).alias("points"))
 
 

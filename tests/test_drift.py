@@ -50,3 +50,12 @@ def test_runs_are_judged_by_stored_counts(spark, work_dir):
 
 def test_no_runs(spark, work_dir):
     assert found(drift.judge_runs(drift.store_counts(spark.createDataFrame([], SCHEMA), f"{work_dir}/counts"))) == {}
+
+
+def test_copies_are_found_without_keeping_texts(spark):
+    rows = [(1, 1, "a;b"), (1, 1, "a;b"), (1, 2, "a;b"), (1, None, "a;b"), (1, 1, None), (1, 1, None), (2, 1, "a;b")]
+    counts = drift.count_values(spark.createDataFrame(rows, SCHEMA))
+    assert {tuple(r) for r in counts.where("measure = 'shots'").collect()} == {(1, "shots", 2, 3), (1, "shots", None, 1), (2, "shots", 2, 1)}
+    plan = counts._jdf.queryExecution().optimizedPlan()
+    kept = [line for line in plan.toString().splitlines() if "Aggregate" in line]
+    assert kept and not any("point_description" in line for line in kept)
