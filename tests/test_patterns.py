@@ -52,3 +52,19 @@ def test_shared_numbers_and_unknown_players(spark):
     )
     got = patterns.frequent_patterns(patterns.numbered_shots(points))
     assert [tuple(r) for r in got.collect()] == [(["serve", "lob"], 3, 1)]
+
+
+def test_only_counts_cross_the_network(spark, monkeypatch, capsys):
+    plans, keep = [], patterns.tables.keep
+
+    def watched(df, label):
+        df.explain()
+        plans.append((label, "Exchange" in capsys.readouterr().out))
+        return keep(df, label)
+
+    monkeypatch.setattr(patterns.tables, "keep", watched)
+    rows = [("m", n, k, "lob", True) for n in range(3) for k in range(1, 5)]
+    got = patterns.frequent_patterns(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(len(r.strokes) for r in got) == [2, 3, 4]
+    places = [moved for label, moved in plans if label == "pattern_places"]
+    assert len(places) == 4 and not any(places)
