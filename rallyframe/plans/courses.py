@@ -6,6 +6,7 @@ the point model already has, and follow the rules of play in Arrow batches (see
 
 from __future__ import annotations
 
+import json
 import sys
 from collections.abc import Iterator
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from rallyframe.operators import scoring
 from rallyframe.plans import matches as mt
 from rallyframe.plans import points as pt
+from rallyframe.sources import tables
 
 #: Matches whose courses are followed together.
 MATCHES_AT_ONCE = 200
@@ -103,27 +105,33 @@ def win_chances(points: DataFrame, sets: DataFrame) -> DataFrame:
     chance, estimated from all its points. ``weight`` is the chance after winning the point less that after losing it.
     Both are NULL where the server isn't listed or no undecided match can have the score.
     """
-    served = points.where("_match_found AND point_winner IS NOT NULL").groupBy("match_gender").agg(
-        ((F.count_if(F.col("point_winner") == F.col("point_server")) + 1) / (F.count(F.lit(1)) + 2)).alias("_serve")
-    ).select(F.col("match_gender").alias("_gender"), "_serve")
     won = sets.groupBy("match_url", "set_winner").agg(F.count(F.lit(1)).alias("n"), F.max("set_number_in_match").alias("last"))
     long = won.groupBy("match_url").agg(F.max(F.when(F.col("set_winner").isNotNull(), F.col("n"))).alias("n"), F.max("last").alias("last"))
     long = long.where("n >= 3 OR last >= 4").select("match_url", F.lit(3).alias("_needed"))
-    p = points.where("match_player_one <> match_player_two").join(long, "match_url", "left")
-    p = p.join(served, F.col("match_gender").eqNullSafe(F.col("_gender")), "left")
-    state = p.select(
-        "match_url", "point_number_in_match", F.coalesce("_serve", F.lit(0.5)).alias("serve"),
-        F.coalesce("_needed", F.lit(2)).alias("needed"), player_number("point_server").alias("server"),
+    # The points are worked out once, both for the chances of the servers and for those of the matches.
+    p = tables.keep(points.join(long, "match_url", "left").select(
+        "match_url", "point_number_in_match", F.coalesce("_needed", F.lit(2)).alias("needed"), player_number("point_server").alias("server"),
         F.array("set_score_server", "set_score_receiver").alias("sets"),
         F.array("game_score_server", "game_score_receiver").alias("games"),
         F.array("point_score_server", "point_score_receiver").alias("points"),
-    )
+        "match_gender", (F.col("match_player_one") != F.col("match_player_two")).alias("_listed"),
+        F.when(F.col("_match_found") & F.col("point_winner").isNotNull(), F.coalesce(F.col("point_winner") == F.col("point_server"), F.lit(False))).alias("_held"),
+    ), "points_served")
+    served = p.where("_held IS NOT NULL").groupBy("match_gender").agg(
+        ((F.count_if("_held") + 1) / (F.count(F.lit(1)) + 2)).alias("_serve")
+    ).select(F.col("match_gender").alias("_gender"), "_serve")
+    p = p.where("_listed").join(F.broadcast(served), F.col("match_gender").eqNullSafe(F.col("_gender")), "left")
+    # Many points share a score: as a text, each can be told apart and worked out once in a task.
+    parts = F.struct(F.coalesce("_serve", F.lit(0.5)).alias("serve"), "needed", "server", "sets", "games", "points")
+    state = p.select("match_url", "point_number_in_match", F.to_json(parts, {"ignoreNullFields": "false"}).alias("state"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models = {}
+        models, known = {}, {}
         for batch in batches:
-            found = [scoring.match_chance(models, *row) for row in zip(*(batch.column(n).to_pylist() for n in range(2, 8)), strict=True)]
-            chance, weight = (pa.array([f and f[n] for f in found], pa.float64()) for n in (0, 1))
+            states = batch.column("state").dictionary_encode()
+            texts = states.dictionary.to_pylist()
+            known |= {text: scoring.match_chance(models, **json.loads(text)) for text in texts if text not in known}
+            chance, weight = (pa.array([known[t] and known[t][n] for t in texts], pa.float64()).take(states.indices) for n in (0, 1))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), chance, weight], ["match_url", "point_number_in_match", "chance_one", "weight"])
 
     return state.mapInArrow(run, "match_url string, point_number_in_match int, chance_one double, weight double")

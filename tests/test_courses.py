@@ -130,3 +130,9 @@ def test_every_point_of_listed_players_has_one_row(spark):
     assert sorted((r[0], r[1] or 0) for r in got) == sorted((r[0], r[1] or 0) for r in model.select("match_url", "point_number_in_match").collect())
     assert all(r["chance_one"] is None or 0 <= r["chance_one"] <= 1 and r["weight"] >= 0 for r in got)
     assert rows_of(courses.most_likely_winners(spark, d).groupBy("match_url", "point_number_in_match").count().where("count > 1")) == []
+
+
+def test_points_are_worked_out_once_for_both_chances(spark, capsys):
+    courses.match_win_chances(spark, table_dir("sf0.001")).explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "Window" not in plan
